@@ -12,18 +12,20 @@ from tillroll.operators.filters import dashboard_filter
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.schema import NUMERIC_COLUMNS
 
-# Fixed browsing order: plain character order of the id, then capture time.
-BROWSE_ORDER = [F.col("sale_id").asc_nulls_last(), F.col("exported_at").asc_nulls_last()]
+
+def browse_order() -> list:
+    """Fixed browsing order: plain character order of the id, then capture time."""
+    return [F.col("sale_id").asc_nulls_last(), F.col("exported_at").asc_nulls_last()]
 
 
 def head_rows(df: DataFrame, n: int = 10) -> DataFrame:
     """The first ``n`` rows in browsing order (a top-k, not a full sort)."""
-    return df.orderBy(*BROWSE_ORDER).limit(n)
+    return df.orderBy(*browse_order()).limit(n)
 
 
 def page_rows(df: DataFrame, offset: int = 20, size: int = 10) -> DataFrame:
     """One page of rows in browsing order; a page past the end is empty."""
-    return df.orderBy(*BROWSE_ORDER).offset(offset).limit(size)
+    return df.orderBy(*browse_order()).offset(offset).limit(size)
 
 
 def distinct_categories(df: DataFrame) -> DataFrame:

@@ -40,14 +40,13 @@ def _stored_tsv(
 
 
 def _stored_parquet(
-    report: Callable[[DataFrame], DataFrame], name: str, order: list | None = None
+    report: Callable[[DataFrame], DataFrame], name: str, order: Callable[[], list]
 ) -> Callable[..., DataFrame]:
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
         result = report(sale_records(spark, data_dir))
         target = f"{out_dir or work_dir(spark, 'analysis')}/{name}"
         write_result(result, target)
-        saved = spark.read.parquet(target)
-        return saved.orderBy(*order) if order else saved
+        return spark.read.parquet(target).orderBy(*order())
 
     job.__name__ = f"{report.__name__}_job"
     job.__doc__ = f"{report.__doc__}\n\nSaved as Parquet in ``<out_dir>/{name}``, read back."
@@ -76,19 +75,19 @@ store_ranking = _stored_tsv(R.store_ranking, "top_stores")
 
 # Analysis reports saved as Parquet.
 category_summary = _stored_parquet(
-    R.category_summary, "category_summary", ranking_order("revenue", ["category"])
+    R.category_summary, "category_summary", lambda: ranking_order("revenue", ["category"])
 )
 category_detail = _stored_parquet(
-    R.category_detail, "category_detail", ranking_order("revenue", ["category"])
+    R.category_detail, "category_detail", lambda: ranking_order("revenue", ["category"])
 )
 top_products = _stored_parquet(
-    R.top_products, "top_products", ranking_order("revenue", ["product_name"])
+    R.top_products, "top_products", lambda: ranking_order("revenue", ["product_name"])
 )
 active_customers = _stored_parquet(
-    R.active_customers, "active_customers", ranking_order("revenue", ["user_id"])
+    R.active_customers, "active_customers", lambda: ranking_order("revenue", ["user_id"])
 )
 calendar_trends = _stored_parquet(
-    R.calendar_trends, "calendar_trends", key_order(["year", "month", "day_of_week"])
+    R.calendar_trends, "calendar_trends", lambda: key_order(["year", "month", "day_of_week"])
 )
 
 # Reports returned to the caller.
