@@ -1,5 +1,5 @@
-"""Python functions that run inside Spark tasks (grouped-map and stateful
-pandas functions).
+"""Python functions that run inside Spark tasks (pandas functions over
+partitions).
 
 They depend only on pandas and numpy, and this module is pickled by value,
 so executors run them without having this package installed.
@@ -15,24 +15,6 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-DUMP_ORDER = ["dump_file", "line_no"]
-
-
-def first_unexported(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Per sale_id and trigger: emit its first dumped line by (dump_file,
-    line_no) unless an earlier trigger already exported the id."""
-    best = None
-    for pdf in batches:
-        if state.exists or pdf.empty:
-            continue
-        head = pdf.sort_values(DUMP_ORDER, kind="stable").iloc[:1]
-        if best is None or tuple(head[DUMP_ORDER].iloc[0]) < tuple(best[DUMP_ORDER].iloc[0]):
-            best = head
-    if best is not None:
-        state.update((True,))
-        yield best
-
-
 def cooccurrence_counts(
     batches: Iterator[pd.DataFrame], block_users: int = 4096
 ) -> Iterator[pd.DataFrame]:
