@@ -32,7 +32,10 @@ def continuous_export(
     checkpoint = checkpoint or f"{base}/checkpoint"
     for _ in range(2):
         query = E.start_continuous_export(
-            E.document_stream(spark, data_dir), raw_zone, checkpoint, available_now=True
+            E.document_stream(spark, data_dir, "doc_dumps.parquet"),
+            raw_zone,
+            checkpoint,
+            available_now=True,
         )
         query.awaitTermination()
     return E.read_exports(spark, raw_zone)

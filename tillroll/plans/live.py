@@ -15,6 +15,9 @@ from tillroll.session import work_dir
 from tillroll.streaming import live as L
 
 
+CAPTURES = "sale_records.parquet"
+
+
 def _run_twice(start: Callable[[], object]) -> None:
     for _ in range(2):
         queries = start()
@@ -26,7 +29,7 @@ def streaming_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales and revenue per category from the capture stream."""
     base = work_dir(spark, "category_totals")
     _run_twice(lambda: L.start_category_totals(
-        L.capture_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint", available_now=True))
+        L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_category_totals(spark, f"{base}/out")
 
 
@@ -34,7 +37,7 @@ def streaming_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each sale document from the capture stream."""
     base = work_dir(spark, "current_stream")
     _run_twice(lambda: L.start_current_sales(
-        L.capture_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint", available_now=True))
+        L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_current_sales(spark, f"{base}/out")
 
 
@@ -42,7 +45,7 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily valid revenue of on-time captures, with late captures counted apart."""
     base = work_dir(spark, "daily_revenue")
     _run_twice(lambda: L.start_daily_revenue(
-        L.capture_stream(spark, data_dir), f"{base}/out", f"{base}/checkpoint", available_now=True))
+        L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_daily_revenue(spark, f"{base}/out")
 
 

@@ -31,19 +31,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import sale_day
 from tillroll.functions.money import MONEY_TYPE, clean_amount, is_valid_sale
-from tillroll.schema import RECORD_COLUMNS
+from tillroll.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 BATCH_PREFIX = "batch="
 LATE_AFTER_DAYS = 8
 
 
-def capture_stream(spark: SparkSession, folder: str, table: str = "sale_records") -> DataFrame:
-    """The captures table's Parquet files under ``folder`` read as a stream,
-    oldest files first."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
+def capture_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
+    """Parquet files of captured sale records under ``folder`` read as a
+    stream, one file per trigger, oldest first."""
     return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
+        spark.readStream.schema(RECORD_SCHEMA)
+        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", 1)
         .parquet(folder)
     )
