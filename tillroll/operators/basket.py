@@ -56,7 +56,9 @@ def basket_items(df: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(df: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
+def product_pairs(
+    df: DataFrame, min_baskets: int = MIN_BASKETS, block_products: int = BLOCK_PRODUCTS
+) -> DataFrame:
     """Co-purchase statistics of frequent product pairs."""
     spark = df.sparkSession
     shared_root(spark)
@@ -71,7 +73,7 @@ def product_pairs(df: DataFrame, min_baskets: int = MIN_BASKETS) -> DataFrame:
     if n_frequent < 2:
         return spark.createDataFrame([], _RESULT_SCHEMA)
 
-    blocks = max(1, -(-n_frequent // BLOCK_PRODUCTS))
+    blocks = max(1, -(-n_frequent // block_products))
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
     slices = max(shuffle, -(-n_items * blocks // ITEMS_PER_PARTITION))
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi").withColumn(

@@ -62,6 +62,17 @@ def pattern_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     return PT.weekly_rhythm(sale_records(spark, data_dir))
 
 
+def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out accuracy of the six-month forecast, overall and per category."""
+    records = sale_records(spark, data_dir)
+    return FC.backtest(records).unionByName(FC.backtest(records, series="category"))
+
+
+def seasonal_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's share of sales per calendar month against its yearly share."""
+    return PT.seasonal_categories(sale_records(spark, data_dir))
+
+
 # Reference SQL (DuckDB).
 CUSTOMER_RFM_SQL = (
     "WITH d AS (SELECT user_id, " + SALE_DAY + " AS day, total_amount FROM sale_records WHERE "
