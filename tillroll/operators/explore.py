@@ -68,40 +68,50 @@ DESCRIBE_PROBS = [0.25, 0.5, 0.75]
 
 def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric
-    column over the rows with an amount in ``[0, max]``.
+    column over the rows with an amount in ``[0, max]``; one row per column,
+    also when a column (or the table) has no values.
 
-    The columns are unpivoted into (column_name, value) so one aggregation
-    serves all of them; quartiles are exact and interpolated linearly (see
+    The moments are one global aggregation over the wide rows (partial
+    aggregates per task, one row out), unpivoted with ``inline``. Quartiles
+    are exact and interpolated linearly over the unpivoted values (see
     :func:`tillroll.operators.quantiles.exact_quantiles`).
     """
     amount = F.col("total_amount")
-    rows = df.where((amount >= 0) & ~F.isnan(amount))
-    long = rows.select(
-        F.explode(
+    rows = df.where((amount >= 0) & ~F.isnan(amount)).select(
+        *[F.col(c).cast("double").alias(c) for c in columns]
+    )
+    stats = []
+    for c in columns:
+        stats += [
+            F.count(c).alias(f"{c}__count"),
+            F.avg(c).alias(f"{c}__mean"),
+            F.stddev_samp(c).alias(f"{c}__stddev"),
+            F.min(c).alias(f"{c}__min"),
+            F.max(c).alias(f"{c}__max"),
+        ]
+    moments = rows.agg(*stats).select(
+        F.inline(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value"))
+                    F.struct(
+                        F.lit(c).alias("column_name"),
+                        *[F.col(f"{c}__{m}").alias(m) for m in ("count", "mean", "stddev", "min", "max")],
+                    )
                     for c in columns
                 ]
             )
+        )
+    )
+    long = rows.select(
+        F.explode(
+            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in columns])
         ).alias("cell")
     ).select("cell.column_name", "cell.value")
-    moments = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    quartiles = (
-        exact_quantiles(long, ["column_name"], "value", DESCRIBE_PROBS)
-        .groupBy("column_name")
-        .pivot("p", DESCRIBE_PROBS)
-        .agg(F.first("q"))
+    quartiles = exact_quantiles(long, ["column_name"], "value", DESCRIBE_PROBS).groupBy(
+        "column_name"
+    ).agg(
+        *[F.max(F.when(F.col("p") == p, F.col("q"))).alias(f"q{int(p * 100)}") for p in DESCRIBE_PROBS]
     )
-    names = {str(p): f"q{int(p * 100)}" for p in DESCRIBE_PROBS}
-    for old, new in names.items():
-        quartiles = quartiles.withColumnRenamed(old, new)
     return moments.join(quartiles, "column_name", "left").select(
         "column_name", "count", "mean", "stddev", "min", "q25", "q50", "q75", "max"
     )

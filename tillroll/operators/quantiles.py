@@ -98,8 +98,10 @@ def exact_quantiles(
             *keys,
             "n",
             "p",
-            (
+            F.when(F.col("pos") == F.floor("pos"), F.col("v_lo"))
+            .otherwise(
                 F.col("v_lo") + (F.col("v_hi") - F.col("v_lo")) * (F.col("pos") - F.floor("pos"))
-            ).alias("q"),
+            )
+            .alias("q"),
         )
     )
