@@ -68,3 +68,11 @@ def test_tab_separated_report(spark, scratch):
     target = write_delimited(df, os.path.join(scratch, "tsv"))
     got = sorted(r.value for r in spark.read.text(target).collect())
     assert got == ["a b\t1.5\t", "c d\t\ttrue"]
+
+
+def test_raw_sales_table_is_listed(spark, sf001):
+    from tillroll.plans.catalog import raw_sales_table
+
+    row = raw_sales_table(spark, sf001).first()
+    assert row.table_name == "raw_sales" and row.row_count > 0
+    assert "raw_sales" in [t.name for t in spark.catalog.listTables()]

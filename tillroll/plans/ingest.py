@@ -18,10 +18,14 @@ from tillroll.sinks.files import write_result
 DUMP_ORDER = ("dump_file", "line_no")
 
 
-def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_documents(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
     """Every dumped document with the fixed twenty-field schema, as written:
-    no id derivation and no defaults; repeated lines stay."""
-    return J.parse_documents(doc_dumps(spark, data_dir)).select(*SALE_COLUMNS)
+    no id derivation and no defaults; repeated lines stay. ``limit`` caps the
+    rows, taken in dump order (dump_file, line_no); by default there is no cap."""
+    docs = doc_dumps(spark, data_dir)
+    if limit is not None:
+        docs = docs.orderBy(*DUMP_ORDER).limit(limit)
+    return J.parse_documents(docs).select(*SALE_COLUMNS)
 
 
 def infer_documents(spark: SparkSession, data_dir: str, staging_dir: str | None = None) -> DataFrame:

@@ -36,16 +36,25 @@ def doc_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "doc_dumps")
 
 
-def register_raw_sales(spark: SparkSession, path: str, name: str = RAW_SALES) -> str:
+def register_raw_sales(
+    spark: SparkSession, path: str, name: str = RAW_SALES, as_table: bool = False
+) -> str:
     """Expose a Parquet raw zone as a catalog table for listing and SQL.
 
-    The table is a session-scoped view over the Parquet source, so every
-    query against it is planned afresh by Catalyst (filters and column
-    pruning reach the scan) and re-registering points it at a new zone.
+    By default the table is a session-scoped view over the Parquet source, so
+    re-registering points it at a new zone. With ``as_table`` it is an
+    external table in the session catalog (the metastore, where one is
+    configured), replaced if it exists; the files are never touched. Either
+    way every query against it is planned afresh by Catalyst, so filters and
+    column pruning reach the scan.
     """
-    spark.sql(
-        f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{_quote(path)}')"
-    )
+    if as_table:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=path, source="parquet")
+    else:
+        spark.sql(
+            f"CREATE OR REPLACE TEMPORARY VIEW {name} USING parquet OPTIONS (path '{_quote(path)}')"
+        )
     return name
 
 
