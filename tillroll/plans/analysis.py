@@ -9,7 +9,7 @@ work across actions on its own.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from tillroll.operators.filters import valid_sales
 from tillroll.operators.measures import ranking_order
 from tillroll.plans.reports import CATEGORY_SUMMARY_SQL
 from tillroll.session import work_dir
-from tillroll.sinks.files import write_delimited, write_result
+from tillroll.sinks.files import write_concurrently, write_delimited, write_result
 from tillroll.sources.delimited import split_records
 from tillroll.sources.documents import parse_documents
 from tillroll.sources.tables import doc_dumps, export_lines, sale_records
@@ -60,10 +60,13 @@ def curated_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     valid = valid_sales(split_records(export_lines(spark, data_dir))).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    folders = {}
     try:
-        for name, report in CURATED_REPORTS:
-            folders[name] = write_delimited(report(valid), f"{out_dir}/{name}")
+        folders = write_concurrently(
+            {
+                name: partial(write_delimited, report(valid), f"{out_dir}/{name}")
+                for name, report in CURATED_REPORTS
+            }
+        )
     finally:
         valid.unpersist()
     return _stored_counts(spark, folders)
@@ -97,16 +100,20 @@ def run_full_analysis(
     """Global statistics and four saved reports: categories, top products, top
     customers and calendar trends. The input is persisted once for all five."""
     records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    outputs = {
+        "categories": R.category_detail(records),
+        "top_products": R.top_products(records, products),
+        "top_customers": R.active_customers(records, customers),
+        "trends": R.calendar_trends(records),
+        "global_stats": R.global_stats(records),
+    }
     try:
-        write_result(R.category_detail(records), f"{out_dir}/categories")
-        write_result(R.top_products(records, products), f"{out_dir}/top_products")
-        write_result(R.active_customers(records, customers), f"{out_dir}/top_customers")
-        write_result(R.calendar_trends(records), f"{out_dir}/trends")
-        stats = R.global_stats(records)
-        write_result(stats, f"{out_dir}/global_stats")
+        write_concurrently(
+            {name: partial(write_result, df, f"{out_dir}/{name}") for name, df in outputs.items()}
+        )
     finally:
         records.unpersist()
-    return stats.sparkSession.read.parquet(f"{out_dir}/global_stats")
+    return records.sparkSession.read.parquet(f"{out_dir}/global_stats")
 
 
 def full_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -9,7 +9,8 @@ writes its own part, so output size never funnels through a single task.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -82,3 +83,16 @@ def write_raw_csv(df: DataFrame, path: str, mode: str = "error") -> str:
     """
     export_rows(df).write.mode(mode).options(**RAW_CSV_OPTIONS).csv(path)
     return path
+
+
+def write_concurrently(writes: dict[str, Callable[[], str]], max_workers: int = 4) -> dict[str, str]:
+    """Run several independent writes as concurrent Spark jobs.
+
+    Writes fed by one persisted input are small, latency-bound jobs; submitting
+    them from a few driver threads lets the scheduler overlap them instead of
+    running them one after another. Returns each write's result by name; the
+    first failure is raised.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_workers, len(writes)))) as pool:
+        futures = {name: pool.submit(write) for name, write in writes.items()}
+        return {name: future.result() for name, future in futures.items()}
