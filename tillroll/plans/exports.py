@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.ingest import INGEST_TO_PARQUET_SQL
-from tillroll.session import work_dir
+from tillroll.session import state_partitions, work_dir
 from tillroll.sources.tables import doc_dumps
 from tillroll.streaming import export as E
 
@@ -31,12 +31,13 @@ def continuous_export(
     raw_zone = raw_zone or f"{base}/raw"
     checkpoint = checkpoint or f"{base}/checkpoint"
     for _ in range(2):
-        query = E.start_continuous_export(
-            E.document_stream(spark, data_dir, "doc_dumps.parquet"),
-            raw_zone,
-            checkpoint,
-            available_now=True,
-        )
+        with state_partitions(spark, spark.sparkContext.defaultParallelism):
+            query = E.start_continuous_export(
+                E.document_stream(spark, data_dir, "doc_dumps.parquet"),
+                raw_zone,
+                checkpoint,
+                available_now=True,
+            )
         query.awaitTermination()
     return E.read_exports(spark, raw_zone)
 

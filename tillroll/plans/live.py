@@ -11,16 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.records import CURRENT_SALES_SQL
 from tillroll.plans.reports import CATEGORY_SUMMARY_SQL
 from tillroll.plans.sql_fragments import SALE_DAY, VALID
-from tillroll.session import work_dir
+from tillroll.session import state_partitions, work_dir
 from tillroll.streaming import live as L
 
 
 CAPTURES = "sale_records.parquet"
 
 
-def _run_twice(start: Callable[[], object]) -> None:
+def _run_twice(spark: SparkSession, start: Callable[[], object]) -> None:
+    """Run to the end of the input, then once more from the checkpoint. State
+    is spread over as many partitions as the cluster has cores."""
     for _ in range(2):
-        queries = start()
+        with state_partitions(spark, spark.sparkContext.defaultParallelism):
+            queries = start()
         for q in queries if isinstance(queries, list) else [queries]:
             q.awaitTermination()
 
@@ -28,7 +31,7 @@ def _run_twice(start: Callable[[], object]) -> None:
 def streaming_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales and revenue per category from the capture stream."""
     base = work_dir(spark, "category_totals")
-    _run_twice(lambda: L.start_category_totals(
+    _run_twice(spark, lambda: L.start_category_totals(
         L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_category_totals(spark, f"{base}/out")
 
@@ -36,7 +39,7 @@ def streaming_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each sale document from the capture stream."""
     base = work_dir(spark, "current_stream")
-    _run_twice(lambda: L.start_current_sales(
+    _run_twice(spark, lambda: L.start_current_sales(
         L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_current_sales(spark, f"{base}/out")
 
@@ -44,7 +47,7 @@ def streaming_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily valid revenue of on-time captures, with late captures counted apart."""
     base = work_dir(spark, "daily_revenue")
-    _run_twice(lambda: L.start_daily_revenue(
+    _run_twice(spark, lambda: L.start_daily_revenue(
         L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_daily_revenue(spark, f"{base}/out")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -57,3 +58,20 @@ def build_session(app_name: str = "tillroll", master: str | None = None) -> Spar
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
+
+
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None):
+    """Fix the number of state partitions of streaming queries started inside
+    the block (a query keeps the number it was first started with in its
+    checkpoint). ``None`` leaves the session's shuffle partitions."""
+    if n is None:
+        yield
+        return
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
