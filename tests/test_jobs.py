@@ -57,3 +57,29 @@ def test_ingest_rerun_overwrites(spark, sf001, scratch):
     second = ingest.ingest_to_parquet(spark, sf001, target).count()
     distinct = spark.read.parquet(target).select(F.count_distinct("sale_id")).first()[0]
     assert first == second == distinct
+
+
+def test_current_state_merge_is_idempotent_and_keeps_newer(spark, scratch):
+    import datetime as dt
+
+    from tests.rows import records
+    from tillroll.operators.current import merge_latest
+
+    t0 = dt.datetime(2024, 1, 1)
+    first = records(spark, [
+        {"sale_id": "a", "total_amount": 1.0, "exported_at": t0},
+        {"sale_id": "b", "total_amount": 2.0, "exported_at": t0},
+    ])
+    table = os.path.join(scratch, "current")
+    v1 = merge_latest(spark, first, table)
+    assert merge_latest(spark, first, table) == v1
+    later = records(spark, [
+        {"sale_id": "a", "total_amount": 5.0, "exported_at": t0 + dt.timedelta(days=1)},
+        {"sale_id": "b", "total_amount": 9.0, "exported_at": t0 - dt.timedelta(days=1)},
+        {"sale_id": "c", "total_amount": 3.0, "exported_at": t0},
+    ])
+    v2 = merge_latest(spark, later, table)
+    assert v2 != v1
+    got = {r.sale_id: r.total_amount for r in spark.read.parquet(v2).collect()}
+    assert got == {"a": 5.0, "b": 2.0, "c": 3.0}
+    assert merge_latest(spark, later, table) == v2

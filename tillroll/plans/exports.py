@@ -25,20 +25,19 @@ def continuous_export(
     spark: SparkSession, data_dir: str, raw_zone: str | None = None, checkpoint: str | None = None
 ) -> DataFrame:
     """Run the export stream over the dump table until it has consumed what is
-    there, restart it once on the same checkpoint (which finds nothing new),
-    and return the raw zone read back."""
+    there and return the raw zone read back. Started again on the same
+    checkpoint, the stream exports only documents it has not seen."""
     base = work_dir(spark, "stream_export")
     raw_zone = raw_zone or f"{base}/raw"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    for _ in range(2):
-        with state_partitions(spark, spark.sparkContext.defaultParallelism):
-            query = E.start_continuous_export(
-                E.document_stream(spark, data_dir, "doc_dumps.parquet"),
-                raw_zone,
-                checkpoint,
-                available_now=True,
-            )
-        query.awaitTermination()
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        query = E.start_continuous_export(
+            E.document_stream(spark, data_dir, "doc_dumps.parquet"),
+            raw_zone,
+            checkpoint,
+            available_now=True,
+        )
+    query.awaitTermination()
     return E.read_exports(spark, raw_zone)
 
 

@@ -1,6 +1,6 @@
 """Streaming jobs over the captures table: each runs its stream over what is
-there (available-now trigger), restarts once on the same checkpoint to show
-that a resume adds nothing, and returns the view read from its changelog."""
+there (available-now trigger) and returns the view read from its changelog.
+Started again on the same checkpoint, a stream resumes where it stopped."""
 
 from __future__ import annotations
 
@@ -18,20 +18,19 @@ from tillroll.streaming import live as L
 CAPTURES = "sale_records.parquet"
 
 
-def _run_twice(spark: SparkSession, start: Callable[[], object]) -> None:
-    """Run to the end of the input, then once more from the checkpoint. State
-    is spread over as many partitions as the cluster has cores."""
-    for _ in range(2):
-        with state_partitions(spark, spark.sparkContext.defaultParallelism):
-            queries = start()
-        for q in queries if isinstance(queries, list) else [queries]:
-            q.awaitTermination()
+def _run(spark: SparkSession, start: Callable[[], object]) -> None:
+    """Run to the end of the input. State is spread over as many partitions
+    as the cluster has cores."""
+    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+        queries = start()
+    for q in queries if isinstance(queries, list) else [queries]:
+        q.awaitTermination()
 
 
 def streaming_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales and revenue per category from the capture stream."""
     base = work_dir(spark, "category_totals")
-    _run_twice(spark, lambda: L.start_category_totals(
+    _run(spark, lambda: L.start_category_totals(
         L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_category_totals(spark, f"{base}/out")
 
@@ -39,7 +38,7 @@ def streaming_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each sale document from the capture stream."""
     base = work_dir(spark, "current_stream")
-    _run_twice(spark, lambda: L.start_current_sales(
+    _run(spark, lambda: L.start_current_sales(
         L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_current_sales(spark, f"{base}/out")
 
@@ -47,7 +46,7 @@ def streaming_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily valid revenue of on-time captures, with late captures counted apart."""
     base = work_dir(spark, "daily_revenue")
-    _run_twice(spark, lambda: L.start_daily_revenue(
+    _run(spark, lambda: L.start_daily_revenue(
         L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_daily_revenue(spark, f"{base}/out")
 

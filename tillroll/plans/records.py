@@ -10,16 +10,12 @@ from tillroll.sources.tables import sale_records
 
 
 def current_sales(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Merge every capture into a current-state table keyed by sale_id and
-    return the table. The merge runs twice to show that a rerun with the same
-    captures changes nothing."""
+    """Merge every capture into the current-state table keyed by sale_id at
+    ``table_dir`` and return the table. Merging the same captures again
+    changes nothing (see :func:`tillroll.operators.current.merge_latest`)."""
     table_dir = table_dir or work_dir(spark, "current_sales")
-    captures = sale_records(spark, data_dir)
-    first = C.merge_latest(spark, captures, table_dir)
-    second = C.merge_latest(spark, captures, table_dir)
-    if second != first:
-        raise RuntimeError("a rerun of the same captures changed the current-state table")
-    return spark.read.parquet(second)
+    version = C.merge_latest(spark, sale_records(spark, data_dir), table_dir)
+    return spark.read.parquet(version)
 
 
 def capture_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
