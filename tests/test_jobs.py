@@ -83,3 +83,10 @@ def test_current_state_merge_is_idempotent_and_keeps_newer(spark, scratch):
     got = {r.sale_id: r.total_amount for r in spark.read.parquet(v2).collect()}
     assert got == {"a": 5.0, "b": 2.0, "c": 3.0}
     assert merge_latest(spark, later, table) == v2
+
+
+def test_dashboard_refresh_counts_each_figure(spark, sf001):
+    counts = {r.figure: r.rows for r in analysis.dashboard_refresh(spark, sf001).collect()}
+    figures = analysis.dashboard_figures(sale_records(spark, sf001))
+    assert counts == {name: df.count() for name, df in figures.items()}
+    assert counts["headline"] == 1 and counts["leaderboard_top"] == 10 and counts["description"] == 7
