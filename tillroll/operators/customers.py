@@ -53,13 +53,9 @@ def customer_rfm(df: DataFrame) -> DataFrame:
     )
 
 
-def _score(rfm: DataFrame, col: str, higher_is_better: bool = True):
-    """A 1-5 score from approximate quintile cut points of ``col``."""
-    cuts = rfm.select(F.percentile_approx(col, SCORE_CUTS, SCORE_ACCURACY).alias("c"))
-    above = sum(
-        (F.col(col) > cuts.select(F.col("c")[i]).scalar()).cast("int")
-        for i in range(len(SCORE_CUTS))
-    )
+def _score(col: str, cuts: list[float], higher_is_better: bool = True) -> Column:
+    """A 1-5 score of ``col`` from its quintile cut points."""
+    above = sum((F.col(col) > F.lit(float(c))).cast("int") for c in cuts if c is not None)
     score = F.lit(1) + above
     return score if higher_is_better else F.lit(len(SCORE_CUTS) + 2) - score
 
@@ -67,15 +63,23 @@ def _score(rfm: DataFrame, col: str, higher_is_better: bool = True):
 def customer_segments(rfm: DataFrame) -> DataFrame:
     """Segment customers by their recency, frequency and monetary scores.
 
-    Scores are quintiles (5 best) from sketches over all customers, so no
-    ranking window funnels customers into one task; a recent, frequent,
+    Scores are quintiles (5 best) from quantile sketches over all customers,
+    so no ranking window funnels customers into one task; a recent, frequent,
     big-spending customer is a champion, a good one gone quiet is at risk.
     """
+    # One pass of three quantile sketches; only the twelve cut points reach
+    # the driver, as literals for the scores.
+    sketch = rfm.agg(
+        *[
+            F.percentile_approx(c, SCORE_CUTS, SCORE_ACCURACY).alias(c)
+            for c in ("recency_days", "frequency", "monetary")
+        ]
+    ).first()
     scored = rfm.select(
         "*",
-        _score(rfm, "recency_days", higher_is_better=False).alias("r_score"),
-        _score(rfm, "frequency").alias("f_score"),
-        _score(rfm, "monetary").alias("m_score"),
+        _score("recency_days", sketch["recency_days"] or [], higher_is_better=False).alias("r_score"),
+        _score("frequency", sketch["frequency"] or []).alias("f_score"),
+        _score("monetary", sketch["monetary"] or []).alias("m_score"),
     )
     r = F.col("r_score")
     fm = F.floor((F.col("f_score") + F.col("m_score")) / 2)
