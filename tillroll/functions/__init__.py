@@ -8,7 +8,10 @@ from tillroll.functions.money import (
     is_valid_sale,
     money_avg,
     money_sum,
+    money_units,
     round_cents,
+    units_to_money,
+    units_total,
 )
 from tillroll.functions.text import csv_safe_text, tsv_safe_text
 
@@ -21,7 +24,10 @@ __all__ = [
     "is_valid_sale",
     "money_avg",
     "money_sum",
+    "money_units",
     "round_cents",
     "sale_day",
     "tsv_safe_text",
+    "units_to_money",
+    "units_total",
 ]

@@ -18,8 +18,8 @@ from tillroll.operators import measures as M
 from tillroll.operators.filters import valid_sales
 from tillroll.operators.measures import grouped_report, key_order
 
-# Wider decimal for re-summing report totals.
-T_WIDE = "decimal(28,4)"
+# Decimal for re-summing report totals, which are whole ten-thousandths.
+T_WIDE = "decimal(38,4)"
 
 # Reports over valid sales, stored as tab-separated text.
 

@@ -30,7 +30,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import sale_day
-from tillroll.functions.money import MONEY_TYPE, clean_amount, is_valid_sale
+from tillroll.functions.money import clean_amount, is_valid_sale, units_to_money, units_total
 from tillroll.schema import RECORD_COLUMNS, RECORD_SCHEMA
 
 BATCH_PREFIX = "batch="
@@ -77,11 +77,10 @@ def _changelog(spark: SparkSession, target: str) -> DataFrame:
 
 
 def category_totals_stream(captures: DataFrame) -> DataFrame:
-    amount = clean_amount("total_amount")
     return captures.groupBy("category").agg(
         F.count(F.lit(1)).alias("sale_count"),
-        F.sum(amount.cast(MONEY_TYPE)).alias("revenue_exact"),
-        F.count(amount).alias("amounts"),
+        units_total("total_amount").alias("revenue_units"),
+        F.count(clean_amount("total_amount")).alias("amounts"),
     )
 
 
@@ -93,15 +92,14 @@ def start_category_totals(captures: DataFrame, target: str, checkpoint: str,
 def read_category_totals(spark: SparkSession, target: str) -> DataFrame:
     """Latest running totals per category: sale_count, revenue, avg_sale."""
     latest = _changelog(spark, target).groupBy("category").agg(
-        F.max_by(F.struct("sale_count", "revenue_exact", "amounts"), F.col("batch")).alias("t")
+        F.max_by(F.struct("sale_count", "revenue_units", "amounts"), F.col("batch")).alias("t")
     )
+    revenue = units_to_money(F.col("t.revenue_units"))
     return latest.select(
         "category",
         F.col("t.sale_count").alias("sale_count"),
-        F.col("t.revenue_exact").cast("double").alias("revenue"),
-        F.try_divide(F.col("t.revenue_exact").cast("double"), F.col("t.amounts").cast("double")).alias(
-            "avg_sale"
-        ),
+        revenue.alias("revenue"),
+        F.try_divide(revenue, F.col("t.amounts").cast("double")).alias("avg_sale"),
     )
 
 
@@ -152,7 +150,7 @@ def on_time_stream(captures: DataFrame) -> DataFrame:
         .groupBy("day_start")
         .agg(
             F.count(F.lit(1)).alias("sale_count"),
-            F.sum(F.col("total_amount").cast(MONEY_TYPE)).alias("revenue_exact"),
+            units_total("total_amount").alias("revenue_units"),
         )
     )
 
@@ -187,11 +185,11 @@ def start_daily_revenue(captures: DataFrame, target: str, checkpoint: str,
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     """One row per day with on-time sale_count and revenue and the late count."""
     on_time = _changelog(spark, f"{target}/on_time").groupBy("day_start").agg(
-        F.max_by(F.struct("sale_count", "revenue_exact"), F.col("batch")).alias("t")
+        F.max_by(F.struct("sale_count", "revenue_units"), F.col("batch")).alias("t")
     ).select(
         F.to_date("day_start").alias("sale_day"),
         F.col("t.sale_count").alias("sale_count"),
-        F.col("t.revenue_exact").alias("revenue_exact"),
+        F.col("t.revenue_units").alias("revenue_units"),
     )
     late = _changelog(spark, f"{target}/late").groupBy("sale_day").agg(
         F.sum("late_count").alias("late_count")
@@ -199,6 +197,6 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     return on_time.join(late, "sale_day", "full").select(
         "sale_day",
         F.coalesce("sale_count", F.lit(0)).cast("long").alias("sale_count"),
-        F.coalesce(F.col("revenue_exact").cast("double"), F.lit(0.0)).alias("revenue"),
+        F.coalesce(units_to_money(F.col("revenue_units")), F.lit(0.0)).alias("revenue"),
         F.coalesce("late_count", F.lit(0)).cast("long").alias("late_count"),
     )
