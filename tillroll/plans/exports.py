@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.ingest import INGEST_TO_PARQUET_SQL
-from tillroll.session import state_partitions, work_dir
+from tillroll.session import cluster_cores, state_partitions, work_dir
 from tillroll.sources.tables import doc_dumps
 from tillroll.streaming import export as E
 
@@ -30,7 +30,7 @@ def continuous_export(
     base = work_dir(spark, "stream_export")
     raw_zone = raw_zone or f"{base}/raw"
     checkpoint = checkpoint or f"{base}/checkpoint"
-    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+    with state_partitions(spark, cluster_cores(spark)):
         query = E.start_continuous_export(
             E.document_stream(spark, data_dir, "doc_dumps.parquet"),
             raw_zone,

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.records import CURRENT_SALES_SQL
 from tillroll.plans.reports import CATEGORY_SUMMARY_SQL
 from tillroll.plans.sql_fragments import SALE_DAY, VALID
-from tillroll.session import state_partitions, work_dir
+from tillroll.session import cluster_cores, state_partitions, work_dir
 from tillroll.streaming import live as L
 
 
@@ -21,7 +21,7 @@ CAPTURES = "sale_records.parquet"
 def _run(spark: SparkSession, start: Callable[[], object]) -> None:
     """Run to the end of the input. State is spread over as many partitions
     as the cluster has cores."""
-    with state_partitions(spark, spark.sparkContext.defaultParallelism):
+    with state_partitions(spark, cluster_cores(spark)):
         queries = start()
     for q in queries if isinstance(queries, list) else [queries]:
         q.awaitTermination()

@@ -60,6 +60,14 @@ def build_session(app_name: str = "tillroll", master: str | None = None) -> Spar
     )
 
 
+def cluster_cores(spark: SparkSession) -> int | None:
+    """Cores available to the session (Spark's default parallelism), if known."""
+    try:
+        return int(spark.sparkContext.defaultParallelism)
+    except Exception:
+        return None
+
+
 @contextmanager
 def state_partitions(spark: SparkSession, n: int | None):
     """Fix the number of state partitions of streaming queries started inside
