@@ -81,3 +81,28 @@ def test_inferred_table_has_the_union_of_fields(spark, scratch):
     rows = {r.sale_id: r for r in out.collect()}
     assert rows["S1"].total_amount == 1.0 and rows["S2"].total_amount == 2.5
     assert rows["S1"].coupon_code == "X" and rows["S3"].channel == "web"
+
+
+def test_files_read_like_dumped_text(spark, scratch):
+    from tillroll.sources.documents import read_documents
+
+    # Made-up documents with the usual dirt: int and text amounts, a $date, an
+    # extra field, a missing _id and non-ASCII text.
+    texts = [
+        '{"_id": {"$oid": "65a1b2c3d4e5f60718293a4b"}, "sale_id": "S1", "total_amount": 12, "quantity": "2"}',
+        '{"sale_id": "S2", "total_amount": "3.5", "created_at": {"$date": "2024-01-01T00:00:00Z"}, "extra": 1}',
+        '{"sale_id": "S3", "product_name": "Th\\u00e9 vert", "discount_applied": true}',
+    ]
+    folder = os.path.join(scratch, "dump")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "dump_1.jsonl"), "w", encoding="utf-8") as handle:
+        handle.write("\n".join(texts) + "\n")
+    from tillroll.sources.documents import derive_sale_id
+
+    # Object ids keep their original spacing as text; the derived ids agree.
+    from_files = derive_sale_id(read_documents(spark, folder, with_id=True))
+    from_text = derive_sale_id(parse_documents(docs(spark, texts), with_id=True))
+    def key(r):
+        return r.sale_id
+
+    assert sorted(from_files.collect(), key=key) == sorted(from_text.collect(), key=key)
