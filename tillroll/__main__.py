@@ -1,7 +1,8 @@
 """Command line: run one job over a data folder.
 
-    spark-submit --py-files tillroll.zip -m tillroll category_summary /data/sales
     python -m tillroll --list
+    python -m tillroll category_summary /data/sales --show 20
+    spark-submit --py-files tillroll.zip tillroll/__main__.py category_summary /data/sales
 
 The result is shown (``--show N`` rows) or written (``--out PATH`` as Parquet,
 ``--format`` for another format). Jobs that store their own outputs write them
