@@ -66,18 +66,24 @@ def filter_match_count(
 DESCRIBE_PROBS = [0.25, 0.5, 0.75]
 
 
-def describe_numeric(df: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+def describe_numeric(
+    df: DataFrame,
+    columns: Sequence[str] = NUMERIC_COLUMNS,
+    category: str | None = None,
+    lo: float | None = 0.0,
+    hi: float | None = None,
+) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of each numeric
-    column over the rows with an amount in ``[0, max]``; one row per column,
-    also when a column (or the table) has no values.
+    column over the rows passing the dashboard filters (by default every
+    category and an amount in ``[0, max]``); one row per column, also when a
+    column (or the table) has no values.
 
     The moments are one global aggregation over the wide rows (partial
     aggregates per task, one row out), unpivoted with ``inline``. Quartiles
     are exact and interpolated linearly over the unpivoted values (see
     :func:`tillroll.operators.quantiles.exact_quantiles`).
     """
-    amount = F.col("total_amount")
-    rows = df.where((amount >= 0) & ~F.isnan(amount)).select(
+    rows = df.where(dashboard_filter(category, lo, hi)).select(
         *[F.col(c).cast("double").alias(c) for c in columns]
     )
     stats = []

@@ -17,6 +17,8 @@ SALE_DAY = (
     "CASE WHEN regexp_matches(sale_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$', 's') "
     "THEN TRY_CAST(substr(sale_date, 1, 10) AS DATE) END"
 )
-# Round to cents, halves to even, on the scaled double.
+
+
 def round_cents(x: str) -> str:
+    """Round to cents, halves to even, on the scaled double."""
     return f"(round_even(({x}) * 100, 0) / 100)"
