@@ -105,3 +105,14 @@ def test_daily_revenue_on_time_and_late(spark, scratch):
         n, rev, nl = expected.get(day, (0, 0.0, 0))
         expected[day] = (n + (not late), rev + (0.0 if late else a), nl + late)
     assert got == expected
+
+
+def test_views_are_empty_before_any_capture(spark, scratch):
+    src = os.path.join(scratch, "src")
+    os.makedirs(src)
+    for start, read in [(L.start_category_totals, L.read_category_totals),
+                        (L.start_current_sales, L.read_current_sales),
+                        (L.start_daily_revenue, L.read_daily_revenue)]:
+        base = os.path.join(scratch, start.__name__)
+        run(start, lambda: L.capture_stream(spark, src), os.path.join(base, "out"), os.path.join(base, "ck"))
+        assert read(spark, os.path.join(base, "out")).count() == 0

@@ -32,10 +32,19 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.dates import sale_day
 from tillroll.functions.money import clean_amount, is_valid_sale, units_to_money, units_total
 from tillroll.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from tillroll.sources.fs import child_names
 
 BATCH_PREFIX = "batch="
 LATE_AFTER_DAYS = 8
 
+# Changelog row schemas, for reading before the first batch.
+_TOTALS = "category string, sale_count long, revenue_units decimal(38,0), amounts long"
+_CURRENT = "sale_id string, row struct<" + ", ".join(
+    f"{f.name}: {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields[1:]
+) + ">"
+_ON_TIME = "day_start timestamp, sale_count long, revenue_units decimal(38,0)"
+_LATE = "sale_day date, late_count long"
+
 
 def capture_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
     """Parquet files of captured sale records under ``folder`` read as a
@@ -48,7 +57,7 @@ def capture_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet")
     )
 
 
-def _changelog_writer(target: str, key_cols: list[str] | None = None):
+def _changelog_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH_PREFIX}{batch_id:09d}")
 
@@ -68,8 +77,11 @@ def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now
     return writer.start()
 
 
-def _changelog(spark: SparkSession, target: str) -> DataFrame:
-    """Every changelog row with the batch that wrote it."""
+def _changelog(spark: SparkSession, target: str, schema: str) -> DataFrame:
+    """Every changelog row with the batch that wrote it; empty (with
+    ``schema`` plus the batch) before the first batch has been written."""
+    if not any(n.startswith(BATCH_PREFIX) for n in child_names(spark, target)):
+        return spark.createDataFrame([], f"{schema}, batch int")
     return spark.read.option("basePath", target).parquet(f"{target.rstrip('/')}/{BATCH_PREFIX}*")
 
 
@@ -91,7 +103,7 @@ def start_category_totals(captures: DataFrame, target: str, checkpoint: str,
 
 def read_category_totals(spark: SparkSession, target: str) -> DataFrame:
     """Latest running totals per category: sale_count, revenue, avg_sale."""
-    latest = _changelog(spark, target).groupBy("category").agg(
+    latest = _changelog(spark, target, _TOTALS).groupBy("category").agg(
         F.max_by(F.struct("sale_count", "revenue_units", "amounts"), F.col("batch")).alias("t")
     )
     revenue = units_to_money(F.col("t.revenue_units"))
@@ -120,7 +132,7 @@ def start_current_sales(captures: DataFrame, target: str, checkpoint: str,
 
 def read_current_sales(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table: the latest capture of each sale_id."""
-    changes = _changelog(spark, target)
+    changes = _changelog(spark, target, _CURRENT)
     latest = changes.groupBy("sale_id").agg(F.max_by(F.col("row"), F.col("row.exported_at")).alias("row"))
     return latest.select("sale_id", *[F.col(f"row.{c}").alias(c) for c in RECORD_COLUMNS[1:]])
 
@@ -184,14 +196,14 @@ def start_daily_revenue(captures: DataFrame, target: str, checkpoint: str,
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
     """One row per day with on-time sale_count and revenue and the late count."""
-    on_time = _changelog(spark, f"{target}/on_time").groupBy("day_start").agg(
+    on_time = _changelog(spark, f"{target}/on_time", _ON_TIME).groupBy("day_start").agg(
         F.max_by(F.struct("sale_count", "revenue_units"), F.col("batch")).alias("t")
     ).select(
         F.to_date("day_start").alias("sale_day"),
         F.col("t.sale_count").alias("sale_count"),
         F.col("t.revenue_units").alias("revenue_units"),
     )
-    late = _changelog(spark, f"{target}/late").groupBy("sale_day").agg(
+    late = _changelog(spark, f"{target}/late", _LATE).groupBy("sale_day").agg(
         F.sum("late_count").alias("late_count")
     )
     return on_time.join(late, "sale_day", "full").select(
