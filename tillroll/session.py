@@ -45,8 +45,13 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_root(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}"
 
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def build_session(app_name: str = "tillroll", master: str | None = None) -> SparkSession:
-    """A session configured for these jobs: adaptive execution, UTC, no UI."""
+    """A session configured for these jobs: adaptive execution with skew
+    handling, streaming state in RocksDB (on local disk, checkpointed to the
+    shared folder), UTC, no UI."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
@@ -54,6 +59,7 @@ def build_session(app_name: str = "tillroll", master: str | None = None) -> Spar
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
