@@ -46,9 +46,18 @@ def test_full_analysis_saves_its_reports(spark, sf001, scratch):
 
 def test_core_analysis_saves_category_summary_of_documents(spark, sf001, scratch):
     out = os.path.join(scratch, "core")
-    saved = analysis.core_analysis(spark, sf001, out)
+    both = analysis.core_analysis(spark, sf001, out)
     docs = parse_documents(doc_dumps(spark, sf001))
-    assert_same_rows(rows_of(saved), rows_of(R.category_summary(docs)), ordered=True)
+    summary = both.where(F.col("report") == "category_analysis").select(
+        "category", "sale_count", "revenue", "avg_sale"
+    )
+    assert_same_rows(rows_of(summary), rows_of(R.category_summary(docs)))
+    assert_same_rows(rows_of(spark.read.parquet(os.path.join(out, "category_analysis"))),
+                     rows_of(R.category_summary(docs)))
+    pairs = both.where(F.col("report") == "top_products").select(
+        "product_name", "category", "sale_count", "revenue"
+    )
+    assert_same_rows(rows_of(pairs), rows_of(R.top_product_categories(docs)))
 
 
 def test_ingest_rerun_overwrites(spark, sf001, scratch):

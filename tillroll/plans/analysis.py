@@ -85,12 +85,16 @@ def run_core_analysis(records: DataFrame, out_dir: str, k: int = 10) -> dict[str
 
 def core_analysis(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the core analysis over the dumped documents (read with the fixed
-    schema, no defaults) and return the saved category summary read back."""
+    schema, no defaults). Returns both reports in one table, ``report`` naming
+    each: the category summary as saved (read back) and the top product and
+    category pairs."""
     out_dir = out_dir or work_dir(spark, "core")
     docs = parse_documents(doc_dumps(spark, data_dir)).select(*SALE_COLUMNS)
-    run_core_analysis(docs, out_dir)
-    return spark.read.parquet(f"{out_dir}/category_analysis").orderBy(
-        *ranking_order("revenue", ["category"])
+    reports = run_core_analysis(docs, out_dir)
+    saved = spark.read.parquet(f"{out_dir}/category_analysis")
+    return saved.select(F.lit("category_analysis").alias("report"), "*").unionByName(
+        reports["top_products"].select(F.lit("top_products").alias("report"), "*"),
+        allowMissingColumns=True,
     )
 
 
