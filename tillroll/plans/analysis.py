@@ -27,6 +27,15 @@ from tillroll.sources.documents import parse_documents
 from tillroll.sources.tables import doc_dumps, export_lines, sale_records
 from tillroll.schema import SALE_COLUMNS
 
+# Columns the curated reports read; only these are parsed and cached.
+CURATED_COLUMNS = [
+    "user_id", "quantity", "total_amount", "sale_date", "category", "store_id",
+    "payment_method", "region", "customer_age", "customer_gender", "discount_applied",
+    "discount_amount",
+]
+# Columns the full analysis reads.
+FULL_ANALYSIS_COLUMNS = ["user_id", "product_name", "quantity", "total_amount", "sale_date", "category"]
+
 # The nine reports of the curated zone and the folder each is stored in.
 CURATED_REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
     ("category_stats", R.category_stats),
@@ -57,8 +66,10 @@ def curated_reports(spark: SparkSession, data_dir: str, out_dir: str | None = No
     nine curated reports as tab-separated text. Returns each report's stored
     row count."""
     out_dir = out_dir or work_dir(spark, "curated")
-    valid = valid_sales(split_records(export_lines(spark, data_dir))).persist(
-        StorageLevel.MEMORY_AND_DISK
+    valid = (
+        valid_sales(split_records(export_lines(spark, data_dir)))
+        .select(*CURATED_COLUMNS)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:
         folders = write_concurrently(
@@ -102,8 +113,9 @@ def run_full_analysis(
     records: DataFrame, out_dir: str, products: int = 15, customers: int = 25
 ) -> DataFrame:
     """Global statistics and four saved reports: categories, top products, top
-    customers and calendar trends. The input is persisted once for all five."""
-    records = records.persist(StorageLevel.MEMORY_AND_DISK)
+    customers and calendar trends. The columns they read are persisted once
+    for all five."""
+    records = records.select(*FULL_ANALYSIS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
     outputs = {
         "categories": R.category_detail(records),
         "top_products": R.top_products(records, products),
