@@ -76,3 +76,12 @@ def test_raw_sales_table_is_listed(spark, sf001):
     row = raw_sales_table(spark, sf001).first()
     assert row.table_name == "raw_sales" and row.row_count > 0
     assert "raw_sales" in [t.name for t in spark.catalog.listTables()]
+
+
+def test_partitioned_result(spark, scratch):
+    from tillroll.sinks.files import write_result
+
+    df = spark.createDataFrame([("a", 1), ("b", 2), ("a", 3)], "k string, v int")
+    target = write_result(df, os.path.join(scratch, "parts"), partition_by=["k"])
+    assert sorted(n for n in os.listdir(target) if n.startswith("k=")) == ["k=a", "k=b"]
+    assert spark.read.parquet(target).where("k = 'a'").count() == 2
