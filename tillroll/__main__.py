@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every job taking (spark, data_dir), by name."""
     from tillroll.plans import (
         analysis,
         catalog,
@@ -46,6 +47,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """List or run a job."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Run a sales analytics job.")
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("data_dir", nargs="?", help="folder holding the raw tables")

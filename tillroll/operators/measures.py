@@ -20,10 +20,12 @@ from tillroll.functions.money import money_avg, money_count, money_sum
 
 
 def sale_count() -> Column:
+    """Rows of the group."""
     return F.count(F.lit(1)).alias("sale_count")
 
 
 def revenue(zero_when_empty: bool = False) -> Column:
+    """Exact sum of the amounts; null (or 0) when none."""
     total = money_sum("total_amount")
     if zero_when_empty:
         total = F.coalesce(total, F.lit(0.0))
@@ -31,42 +33,52 @@ def revenue(zero_when_empty: bool = False) -> Column:
 
 
 def avg_sale() -> Column:
+    """Revenue over the number of amounts."""
     return money_avg("total_amount").alias("avg_sale")
 
 
 def amount_count() -> Column:
+    """Number of non-null, non-NaN amounts."""
     return money_count("total_amount").alias("sale_count")
 
 
 def customers() -> Column:
+    """Distinct non-null customers."""
     return F.count_distinct("user_id").alias("customers")
 
 
 def units() -> Column:
+    """Sum of the quantities; null when none."""
     return F.sum("quantity").alias("units")
 
 
 def avg_units() -> Column:
+    """Mean of the non-null quantities."""
     return F.avg("quantity").alias("avg_units")
 
 
 def max_sale() -> Column:
+    """Largest non-NaN amount."""
     return F.max(F.nanvl("total_amount", F.lit(None).cast("double"))).alias("max_sale")
 
 
 def discount_total() -> Column:
+    """Exact sum of the discounts."""
     return money_sum("discount_amount").alias("discount_total")
 
 
 def avg_discount() -> Column:
+    """Discount total over the number of discounts."""
     return money_avg("discount_amount").alias("avg_discount")
 
 
 def products() -> Column:
+    """Distinct non-null product names."""
     return F.count_distinct("product_name").alias("products")
 
 
 def categories() -> Column:
+    """Distinct non-null categories."""
     return F.count_distinct("category").alias("categories")
 
 
@@ -91,6 +103,7 @@ def ranking_order(measure: str, keys: Sequence[str]) -> list[Column]:
 
 
 def key_order(keys: Sequence[str]) -> list[Column]:
+    """The keys ascending, nulls last."""
     return [F.col(k).asc_nulls_last() for k in keys]
 
 

@@ -246,6 +246,7 @@ def report_totals(report: DataFrame, measure: str = "revenue") -> DataFrame:
 
 
 def row_count(df: DataFrame) -> DataFrame:
+    """Rows of the table."""
     return df.agg(M.sale_count())
 
 

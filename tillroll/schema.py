@@ -79,4 +79,5 @@ NUMERIC_COLUMNS: list[str] = [
 
 
 def field_type(name: str) -> T.DataType:
+    """Spark type of a record column."""
     return dict(SALE_FIELDS)[name] if name != "exported_at" else T.TimestampNTZType()

@@ -14,10 +14,12 @@ RAW_SALES = "raw_sales"
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of a raw table in a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A raw table of a data folder."""
     return spark.read.parquet(table_path(data_dir, name))
 
 

@@ -89,6 +89,7 @@ def _changelog(spark: SparkSession, target: str, schema: str) -> DataFrame:
 
 
 def category_totals_stream(captures: DataFrame) -> DataFrame:
+    """Streaming running totals per category (exact revenue in ten-thousandths)."""
     return captures.groupBy("category").agg(
         F.count(F.lit(1)).alias("sale_count"),
         units_total("total_amount").alias("revenue_units"),
@@ -98,6 +99,7 @@ def category_totals_stream(captures: DataFrame) -> DataFrame:
 
 def start_category_totals(captures: DataFrame, target: str, checkpoint: str,
                           available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
+    """Start the category totals stream (update mode, changelog per batch)."""
     return _start(category_totals_stream(captures), "update", target, checkpoint, available_now, interval)
 
 
@@ -119,6 +121,7 @@ def read_category_totals(spark: SparkSession, target: str) -> DataFrame:
 
 
 def current_sales_stream(captures: DataFrame) -> DataFrame:
+    """Streaming latest capture per sale_id, kept as ``max_by`` over capture time."""
     others = [c for c in captures.columns if c != "sale_id"]
     return captures.groupBy("sale_id").agg(
         F.max_by(F.struct(*others), F.col("exported_at")).alias("row")
@@ -127,6 +130,7 @@ def current_sales_stream(captures: DataFrame) -> DataFrame:
 
 def start_current_sales(captures: DataFrame, target: str, checkpoint: str,
                         available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
+    """Start the current sales stream (update mode, changelog per batch)."""
     return _start(current_sales_stream(captures), "update", target, checkpoint, available_now, interval)
 
 
@@ -155,6 +159,7 @@ def _dated_valid(captures: DataFrame) -> DataFrame:
 
 
 def on_time_stream(captures: DataFrame) -> DataFrame:
+    """Streaming on-time sales and revenue per sale day, closed by the watermark."""
     dated = _dated_valid(captures).where(~F.col("late"))
     return (
         dated.withColumn("day_start", F.to_timestamp(F.col("sale_day")))
@@ -168,6 +173,7 @@ def on_time_stream(captures: DataFrame) -> DataFrame:
 
 
 def late_stream(captures: DataFrame) -> DataFrame:
+    """Streaming sale days of late captures, counted per trigger."""
     return _dated_valid(captures).where(F.col("late")).select("sale_day")
 
 
