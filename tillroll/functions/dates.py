@@ -5,19 +5,23 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A day is a valid calendar date written yyyy-mm-dd, alone or followed by 'T'
-# or a space and anything (a time of day). Other spellings, dd/mm/yyyy
-# included, and impossible dates such as 2023-02-30 give no day.
-SALE_DAY_PATTERN = r"(?s)^[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[T ].*)?\z"
+# Pattern of the ten characters of a day; the parser is strict, so anything
+# but four ASCII digits, two and two, separated by dashes, fails.
+DAY_FORMAT = "yyyy-MM-dd"
 
 
 def sale_day(c: str | Column = "sale_date") -> Column:
-    """The calendar day of a sale date string, or null."""
+    """The calendar day of a sale date string, or null.
+
+    A day is a valid calendar date written yyyy-mm-dd, alone or followed by
+    'T' or a space and anything (a time of day). Other spellings, dd/mm/yyyy
+    included, and impossible dates such as 2023-02-30 give no day. Checking
+    the eleventh character and parsing the first ten strictly costs less per
+    row than a regular expression.
+    """
     col = F.col(c) if isinstance(c, str) else c
-    return F.when(
-        col.rlike(SALE_DAY_PATTERN),
-        F.try_to_date(F.substring(col, 1, 10), "yyyy-MM-dd"),
-    )
+    shape = (F.length(col) == 10) | F.substring(col, 11, 1).isin("T", " ")
+    return F.when(shape, F.try_to_date(F.substring(col, 1, 10), DAY_FORMAT))
 
 
 def calendar_parts(day: str | Column) -> list[Column]:
