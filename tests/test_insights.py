@@ -154,3 +154,36 @@ def test_weekly_rhythm_counts_every_timed_valid_sale(spark, sf001):
     assert {c.pattern for c in cells} <= {"peak", "lull", "usual"}
     lifts = PT.seasonal_categories(df).collect()
     assert all(x.lift > 0 for x in lifts)
+
+
+def test_capture_latency_matches_brute_force(spark):
+    import datetime as dt
+
+    from tillroll.operators import freshness as FR
+
+    base = dt.datetime(2024, 3, 1)
+    rows = []
+    for i in range(60):
+        created = base + dt.timedelta(hours=7 * i)
+        lag = dt.timedelta(minutes=5 + 97 * (i % 13)) if i % 9 else dt.timedelta(days=8 + i % 3)
+        text = created.strftime("%Y-%m-%dT%H:%M:%SZ") if i % 11 else ["", None, "oops"][i % 3]
+        rows.append({"created_at": text, "exported_at": created + lag})
+    df = records(spark, rows, 3)
+    got = {r.capture_month: r for r in FR.capture_latency(df).collect()}
+    expected = {}
+    for r in rows:
+        month = r["exported_at"].date().replace(day=1)
+        try:
+            created = dt.datetime.strptime(r["created_at"] or "", "%Y-%m-%dT%H:%M:%SZ")
+            hours = (r["exported_at"] - created).total_seconds() / 3600
+        except ValueError:
+            hours = None
+        expected.setdefault(month, []).append(hours)
+    assert set(got) == set(expected)
+    for month, hours in expected.items():
+        timed = [h for h in hours if h is not None]
+        row = got[month]
+        assert (row.captures, row.timed) == (len(hours), len(timed))
+        assert row.late_captures == sum(h >= 7 * 24 for h in timed)
+        for p, value in ((50, row.median_hours), (90, row.p90_hours), (99, row.p99_hours)):
+            assert value == pytest.approx(np.percentile(timed, p))

@@ -10,6 +10,7 @@ from tillroll.operators import approx as A
 from tillroll.operators import basket as B
 from tillroll.operators import customers as C
 from tillroll.operators import forecast as FC
+from tillroll.operators import freshness as FR
 from tillroll.operators import patterns as PT
 from tillroll.plans.sql_fragments import SALE_DAY, VALID
 from tillroll.session import shared_root
@@ -68,6 +69,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.backtest(records).unionByName(FC.backtest(records, series="category"))
 
 
+def capture_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delay between recording and capture of sales, per month of capture."""
+    return FR.capture_latency(sale_records(spark, data_dir))
+
+
 def seasonal_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's share of sales per calendar month against its yearly share."""
     return PT.seasonal_categories(sale_records(spark, data_dir))
