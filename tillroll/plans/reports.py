@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import reports as R
 from tillroll.operators.measures import key_order, ranking_order
 from tillroll.plans.sql_fragments import AMOUNT, AVG_SALE, REVENUE, SALE_DAY, VALID, round_cents
-from tillroll.session import work_dir
+from tillroll.session import shared_root, work_dir
 from tillroll.sinks.files import write_delimited, write_result
 from tillroll.sources.tables import sale_records
 
@@ -29,8 +29,12 @@ def _stored_tsv(
     report: Callable[[DataFrame], DataFrame], name: str
 ) -> Callable[..., DataFrame]:
     def job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-        result = report(sale_records(spark, data_dir))
         target = f"{out_dir or work_dir(spark, 'curated')}/{name}"
+        # Computed once: text loses the difference between null and empty
+        # text, so the typed report is checkpointed, stored from there and
+        # returned from there.
+        shared_root(spark)
+        result = report(sale_records(spark, data_dir)).checkpoint(eager=True)
         write_delimited(result, target)
         return result
 
