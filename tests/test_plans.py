@@ -44,3 +44,19 @@ def test_reports_run_without_python(spark, sf001):
 def test_grouped_reports_aggregate_before_the_shuffle(spark, sf001):
     plan = plan_of(R.region_stats(sale_records(spark, sf001)))
     assert "partial_count" in plan and "Exchange hashpartitioning" in plan
+
+
+def test_no_cross_products(spark, sf001):
+    from tillroll.operators import customers as C
+    from tillroll.operators import explore as X
+    from tillroll.operators import forecast as FC
+    from tillroll.operators import freshness as FR
+    from tillroll.operators import patterns as PT
+
+    df = sale_records(spark, sf001)
+    rfm = C.customer_rfm(df)
+    for result in (R.category_share(df), rfm, C.customer_segments(rfm), FC.forecast_revenue(df),
+                   FC.backtest(df), FC.backtest(df, series="category"), PT.weekly_rhythm(df),
+                   PT.seasonal_categories(df), X.describe_numeric(df), FR.capture_latency(df)):
+        plan = plan_of(result)
+        assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
