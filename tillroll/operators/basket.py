@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.filters import valid_sales
-from tillroll.session import shared_root
+from tillroll.session import cluster_cores, shared_root
 from tillroll.tasks import cooccurrence_counts
 
 MIN_BASKETS = 20
@@ -74,8 +74,9 @@ def product_pairs(
         return spark.createDataFrame([], _RESULT_SCHEMA)
 
     blocks = max(1, -(-n_frequent // block_products))
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    slices = max(shuffle, -(-n_items * blocks // ITEMS_PER_PARTITION))
+    # Enough customer slices to keep every core busy, more when the items
+    # would make a slice larger than its target.
+    slices = max(cluster_cores(spark) or 1, -(-n_items * blocks // ITEMS_PER_PARTITION))
     kept = items.join(frequent.select("product_id"), "product_id", "left_semi").withColumn(
         "block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int")
     )
