@@ -118,6 +118,7 @@ def train(
     common = rate.sum(axis=0) >= 3
     names, rate = names[common], rate[:, common] / [[sum(labels == 0)], [sum(labels == 1)]]
     spread = np.sqrt(rate.sum(axis=0) + 4 / len(labels))
+    weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     best = np.argsort(-np.abs(rate[1] - rate[0]) / spread, kind="stable")[:selected]
     model = ToxicityModel(np.union1d(names[best], terms), np.empty(0), 0.0)
 
@@ -127,6 +128,7 @@ def train(
     mean, square = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, rounds + 1):
         error = 1 / (1 + np.exp(-np.clip(x @ w + bias, -30, 30))) - labels
+        error *= weight
         slope = (error @ x + 2 * evenness * ((change @ w) @ change)) / len(x) + shrink * w
         slope = np.append(slope, error.mean())
         mean += 0.1 * (slope - mean)
@@ -139,10 +141,11 @@ def train(
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 800
+    docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 1500
 ) -> ToxicityModel:
-    """Train on at most ``rows`` whole texts of each label value."""
-    sample, share = training_sample(docs, labels, label, rows)
+    """Train on at most ``rows`` whole texts of each label value. Both values
+    count alike, so that 0.5 separates them where toxic texts are rare."""
+    sample, _ = training_sample(docs, labels, label, rows)
 
     def read(batch):
         texts = utf8(batch.column("text"))
@@ -158,10 +161,7 @@ def fit_toxicity(
     found.sort(key=lambda r: (r["doc_id"], r["label"]))
     marks = np.array([r["label"] for r in found], np.float32)
     own, swapped = ([np.frombuffer(r[k], np.uint64) for r in found] for k in ("own", "swapped"))
-    model = train(own, swapped, marks)
-    if len(set(marks.tolist())) == 2:
-        model.bias += np.log(share / (1 - share)) - np.log(marks.mean() / (1 - marks.mean()))
-    return model
+    return train(own, swapped, marks)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
