@@ -259,12 +259,13 @@ def mask_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """``docs`` with personal data in text masked, and n_chars, where there is
     such a column, set to the new length of changed texts. All rows and other
     columns stay as they are; null texts stay null."""
+    names = docs.columns
 
     def read(batch):
         texts = batch.column("text").to_pylist()
         new = [t and mask(t, model.spans(t)[1]) for t in texts]
-        columns = {c: batch.column(c) for c in docs.columns} | {"text": new}
-        if "n_chars" in docs.columns:
+        columns = {c: batch.column(c) for c in names} | {"text": new}
+        if "n_chars" in names:
             old = batch.column("n_chars").to_pylist()
             columns["n_chars"] = [n if a == b else len(b) for n, a, b in zip(old, texts, new)]
         return columns

@@ -159,9 +159,7 @@ def score_quality(docs: DataFrame, net: ByteNetwork, name: str = "score") -> Dat
     return map_batches(kept, score, f"{schema}, `{name}` double")
 
 
-def keep_good(
-    docs: DataFrame, labels: DataFrame, threshold: float = 0.3, **training: int
-) -> DataFrame:
+def keep_good(docs: DataFrame, labels: DataFrame, threshold: float = 0.3) -> DataFrame:
     """The documents whose quality score is at least ``threshold``, unchanged."""
-    scored = score_quality(docs, fit_quality(docs, labels, **training), "_score")
+    scored = score_quality(docs, fit_quality(docs, labels), "_score")
     return scored.where(F.col("_score") >= threshold).select(*docs.columns)

@@ -13,12 +13,18 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.llm.decontamination import benchmark_overlaps
 from tillroll.llm.labels import held_out
 from tillroll.llm.outliers import judge_quality
+from tillroll.llm.packing import pack_documents
+from tillroll.llm.passages import remove_repeated_passages
 from tillroll.llm.personal_data import find_spans, fit_spans
 from tillroll.llm.quality_network import fit_quality, score_quality
 from tillroll.llm.similarity import similar_documents
+from tillroll.llm.token_files import read_token_files, write_token_files
+from tillroll.llm.tokens import tokenizer_file
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.session import work_dir
 from tillroll.sources.tables import read_table
 
 
@@ -29,6 +35,24 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select(*first, "base_failed", "kept", "distance")
 
 
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the token ids of all documents to files, read them back and return
+    where each document's ids are, with their checksum."""
+    docs = read_table(spark, data_dir, "documents")
+    manifest = write_token_files(
+        docs, work_dir(spark, "token-files"), tokenizer_file("word_bpe_49k.json"), end_id=2
+    )
+    read = read_token_files(manifest)
+    return read.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def found_benchmark_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the best overlap."""
+    return benchmark_overlaps(
+        read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    )
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share nine tenths of their three-word shingles."""
     docs = read_table(spark, data_dir, "documents")
@@ -36,6 +60,22 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without passages of 20 words or more that occur earlier."""
+    cleaned = remove_repeated_passages(read_table(spark, data_dir, "documents"))
+    digest = F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256")
+    return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents packed into training sequences of up to 2048 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1)
+    checksum = F.crc32("ids").alias("ids_crc32")
+    rest = ["doc_tokens", "sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, *rest)
+
+
 def _scores(scored: DataFrame, threshold: float) -> DataFrame:
     predicted = (F.col("score") >= threshold).cast("int").alias("predicted")
     return scored.select("doc_id", held_out().alias("held_out"), "score", predicted)

@@ -310,3 +310,19 @@ def similar_documents(
         F.coalesce(F.col("copies") - 1 + F.coalesce("near", F.lit(0)), F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "doc_id").alias("component_id"),
     )
+
+
+def keep_one_of_each(
+    docs: DataFrame, shingle_words: int = 5, similarity: Fraction = Fraction(4, 5)
+) -> DataFrame:
+    """``docs`` with one document of each group of similar ones: that with the
+    smallest doc_id. Of rows that repeat a doc_id one stays. Rows without a
+    doc_id all stay."""
+    groups = similar_documents(docs, shingle_words, similarity)
+    first = groups.where("doc_id = component_id").select("doc_id").distinct()
+    return (
+        docs.join(first, "doc_id", "left_semi")
+        .dropDuplicates(["doc_id"])
+        .select(*docs.columns)
+        .unionByName(docs.where("doc_id IS NULL"))
+    )
