@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.staging import map_batches, utf8
-from tillroll.llm.words import hash_words, windows
+from tillroll.llm.words import hash_words, mix, windows
 
 #: Difference covers: the differences of the positions give every residue of the period.
 COVERS = {1: (0,), 3: (0, 1), 7: (0, 1, 3), 13: (0, 1, 3, 9), 31: (0, 1, 3, 8, 12, 18)}
@@ -53,7 +53,7 @@ def _repeats(
 def _marked_places(
     docs: DataFrame, read: Callable, first_too: bool, buckets: int
 ) -> DataFrame:
-    """Places of repeated keys for each document: doc_id, places (array).
+    """Places of repeated keys for each document: doc_id, places (32-bit integers).
 
     ``read`` gives the keys, document ids and places of an Arrow batch. Repeats
     within a batch are settled there; one occurrence of each key travels on, so
@@ -82,18 +82,33 @@ def _marked_places(
         )
         _, marked = _repeats(keys, ids, places, first_too)
         found, at = np.append(ids[marked], more), np.append(places[marked], more_places)
+        slot = (mix(found.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        order = np.argsort(slot, kind="stable")
+        where, start = np.unique(slot[order], return_index=True)
+        parts = np.split(order, start[1:]) if len(where) else []
+        return pd.DataFrame(
+            {
+                "slot": where,
+                "docs": [found[p].tobytes() for p in parts],
+                "places": [at[p].tobytes() for p in parts],
+            }
+        )
+
+    def by_document(group: pd.DataFrame) -> pd.DataFrame:
+        found = np.frombuffer(b"".join(group["docs"]), np.int64)
+        at = np.frombuffer(b"".join(group["places"]), np.int32)
         order = np.argsort(found, kind="stable")
         own, start = np.unique(found[order], return_index=True)
         parts = np.split(at[order], start[1:]) if len(own) else []
         return pd.DataFrame({"doc_id": own, "places": [p.tobytes() for p in parts]})
 
     dealt = map_batches(docs, deal, "bucket long, " + ", ".join(f"{n} binary" for n in names))
-    marks = dealt.groupBy("bucket").applyInPandas(gather, "doc_id long, places binary")
-    return marks.groupBy("doc_id").agg(F.collect_list("places").alias("places"))
+    marks = dealt.groupBy("bucket").applyInPandas(gather, "slot long, docs binary, places binary")
+    return marks.groupBy("slot").applyInPandas(by_document, "doc_id long, places binary")
 
 
-def _places(parts: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(parts or []), np.int32)
+def _places(packed: bytes | None) -> np.ndarray:
+    return np.frombuffer(packed or b"", np.int32)
 
 
 def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
@@ -156,10 +171,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     def remove(batch):
         kept_texts, totals, removed = [], [], []
-        for text, parts in zip(utf8(batch.column("text")), batch.column("places").to_pylist()):
+        for text, packed in zip(utf8(batch.column("text")), batch.column("places").to_pylist()):
             words = text.split()
             change = np.zeros(len(words) + 1, np.int64)
-            at = _places(parts)
+            at = _places(packed)
             np.add.at(change, at, 1)
             np.add.at(change, at + window, -1)
             gone = np.cumsum(change[:-1]) > 0
