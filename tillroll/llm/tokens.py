@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 700_000
+CACHED_WORDS = 1_300_000
 #: Where splitting at white space could change ids: separators that only Python
 #: takes for white space, and strings of special tokens.
 _WHOLE = re.compile(r"[\x1c-\x1f]|<\|")
@@ -29,13 +30,36 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
+        # Whether letters are lower-cased and read apart from a mark after them.
+        probe = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str("Abz, Cd.")
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(probe or "")
+        self.apart = [p for p, _ in pieces] == ["abz", ",", "cd", "."]
 
     def _encode_words(self, words: list[str]) -> dict[str, bytes]:
+        """Ids of ``words``. ASCII words need only the tokenizer's vocabulary
+        model, and a mark after a word adds its own ids."""
+        found, cores, rest = {}, {}, []
+        get, split = self.cache.get, self.tokenizer.model.tokenize
+        marks = dict(zip(".,", self._encode_list([".", ","])))
+        for word in words:
+            tail = marks.get(word[-1], b"")
+            core = word[:-1] if tail else word
+            if not self.apart or not core.isascii() or not core.isalpha():
+                rest.append(word)
+                continue
+            core = core.lower()
+            ids = get(core) or cores.get(core)
+            if ids is None:
+                ids = cores[core] = array("I", [t.id for t in split(core)]).tobytes()
+            found[word] = ids + tail
+        return cores | found | dict(zip(rest, self._encode_list(rest)))
+
+    def _encode_list(self, words: list[str]) -> list[bytes]:
         done = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
         ids = np.array(done.ids, "<u4").tobytes()
         of = np.array(done.word_ids, np.int64)
         cut = (4 * np.searchsorted(of, np.arange(len(words) + 1))).tolist()
-        return {w: ids[cut[i] : cut[i + 1]] for i, w in enumerate(words)}
+        return [ids[cut[i] : cut[i + 1]] for i in range(len(words))]
 
     def _encode_whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
