@@ -51,7 +51,7 @@ def _repeats(
 
 
 def _marked_places(
-    docs: DataFrame, read: Callable, first_too: bool, buckets: int
+    docs: DataFrame, read: Callable, first_too: bool, partitions: int
 ) -> DataFrame:
     """Places of repeated keys for each document: doc_id, places (32-bit integers).
 
@@ -59,6 +59,7 @@ def _marked_places(
     within a batch are settled there; one occurrence of each key travels on, so
     a key that is everywhere costs one entry for each batch.
     """
+    buckets, slots = 2 * partitions, partitions
     names = ("keys", "docs", "places", "marked_docs", "marked_places")
     kinds = (np.uint64, np.int64, np.int32, np.int64, np.int32)
 
@@ -82,7 +83,7 @@ def _marked_places(
         )
         _, marked = _repeats(keys, ids, places, first_too)
         found, at = np.append(ids[marked], more), np.append(places[marked], more_places)
-        slot = (mix(found.astype(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        slot = (mix(found.astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         where, start = np.unique(slot[order], return_index=True)
         parts = np.split(order, start[1:]) if len(where) else []
@@ -122,7 +123,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     earlier; rows without one come first. Other columns are ignored.
     """
     spark = docs.sparkSession
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     period = cover_period(window)
     anchor = window - period + 1
     texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
@@ -186,6 +187,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         ids = [None if i == _NO_ID else i for i in batch.column("doc_id").to_pylist()]
         return {"doc_id": ids, "n_words": totals, "n_removed": removed, "text": kept_texts}
 
-    near = with_places(_marked_places(texts, anchors, True, buckets))
-    found = with_places(_marked_places(near, extended, False, buckets))
+    near = with_places(_marked_places(texts, anchors, True, partitions))
+    found = with_places(_marked_places(near, extended, False, partitions))
     return map_batches(found, remove, "doc_id long, n_words long, n_removed long, text string")
