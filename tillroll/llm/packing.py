@@ -131,7 +131,8 @@ def pack_documents(
             }
 
     coded = stages.keep(
-        map_batches(docs.select("doc_id", "text"), read, "doc_id long, place long, ids binary")
+        map_batches(docs.select("doc_id", "text"), read, "doc_id long, place long, ids binary"),
+        compression="snappy",
     )
     names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
 

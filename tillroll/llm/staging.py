@@ -20,9 +20,9 @@ class Stages:
         self.root = work_dir(spark, name)
         self.made: list[tuple[DataFrame, str]] = []
 
-    def keep(self, df: DataFrame) -> DataFrame:
+    def keep(self, df: DataFrame, compression: str = "zstd") -> DataFrame:
         path = f"{self.root}/{len(self.made)}"
-        df.write.option("compression", "zstd").parquet(path)
+        df.write.option("compression", compression).parquet(path)
         table = self.spark.read.schema(df.schema).parquet(path)
         self.made.append((table, path))
         return table

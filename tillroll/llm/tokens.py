@@ -67,28 +67,26 @@ class WordEncoder:
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         get = self.cache.get
-        out: list[bytes | None] = []
-        open_texts = []
-        missing: set[str] = set()
-        for i, text in enumerate(texts):
+        out: list[bytes | list[bytes | None]] = []
+        holes: list[tuple[list[bytes | None], int, str]] = []
+        for text in texts:
             if text and _WHOLE.search(text):
                 out.append(self._encode_whole(text))
                 continue
             words = (text or "").split()
             parts = list(map(get, words))
-            if None in parts:
-                missing.update(w for w, p in zip(words, parts) if p is None)
-                open_texts.append((i, words))
-                out.append(None)
-            else:
-                out.append(b"".join(parts))
-        if missing:
-            new = self._encode_words(list(missing))
+            at = -1
+            for _ in range(parts.count(None)):
+                at = parts.index(None, at + 1)
+                holes.append((parts, at, words[at]))
+            out.append(parts)
+        if holes:
+            new = self._encode_words(list({word for _, _, word in holes}))
             if len(self.cache) < CACHED_WORDS:
                 self.cache.update(new)
-            for i, words in open_texts:
-                out[i] = b"".join([get(w) or new.get(w, b"") for w in words])
-        return out
+            for parts, at, word in holes:
+                parts[at] = new[word]
+        return [p if isinstance(p, bytes) else b"".join(p) for p in out]
 
 
 @lru_cache(maxsize=2)
