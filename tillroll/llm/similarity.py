@@ -7,6 +7,8 @@ all pairs of a group:
 2. Two similar sets differ in a bounded number of shingles. Dealing the
    shingles of both into more parts than that leaves a part in which they are
    equal, so hashes of the parts bring every similar pair into one cluster.
+   Shingles of passages that very many documents share are left out of the
+   parts, wherever enough others remain, lest they join unrelated documents.
 3. Clusters are joined in blocks of bounded size inside tasks, by adaptive
    multi-match prefixes: a document's prefix of rare shingles is lengthened,
    and correspondingly more shared prefix shingles are required, where the
@@ -31,6 +33,7 @@ from tillroll.llm.words import hash_words, mix, shingle_set
 
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
+SLOT_BITS = 20
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -39,35 +42,72 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64))
 
 
-def part_keys(shingles: np.ndarray, similarity: Fraction) -> np.ndarray:
+def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Keys of which two sets at or above ``similarity`` share at least one.
 
     Sizes are in classes, so that similar sets are in the same or neighbouring
     ones; a set has keys for each of the two pairs of classes it belongs to.
     ``bound`` is the largest number of shingles by which similar sets of a pair
-    of classes can differ. Empty parts have no key: there are ``spare`` parts
-    more than needed, and a set with more empty parts than that has keys for
-    those too.
+    of classes can differ, so of ``bound + 1 + spare`` parts more than ``spare``
+    are equal. Parts hold ``rare`` shingles only, and empty ones have no key. If
+    all equal parts can be empty, both sets have more than ``spare`` such parts;
+    they get keys from all their shingles too, then even for empty parts.
     """
     size = len(shingles)
     step = -math.log(float(similarity) * 0.995)
+    own = math.floor(math.log(size) / step)
     out = []
-    for pair in (math.floor(math.log(size) / step) - 1, math.floor(math.log(size) / step)):
+    for pair in (own - 1, own):
         largest = math.ceil(math.exp((pair + 2) * step)) + 1
         bound = math.floor(2 * largest * (1 - similarity) / (1 + similarity))
         spare = 2 + bound // 10
         parts = bound + 1 + spare
         ends = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-        cut = np.concatenate([[0], np.searchsorted(shingles, ends), [size]])
-        total = np.concatenate([[np.uint64(0)], np.cumsum(mix(shingles), dtype=np.uint64)])
-        keys = mix(total[cut[1:]] - total[cut[:-1]] + np.uint64(pair + 9)) ^ mix(
-            np.arange(parts, dtype=np.uint64) + np.uint64((pair + 9) << 32)
-        )
-        full = cut[1:] > cut[:-1]
-        out.append(keys if parts - full.sum() > spare else keys[full])
+        names = np.arange(parts, dtype=np.uint64) + np.uint64((pair + 9) << 32)
+        for salt, dealt in enumerate((rare, shingles)):
+            cut = np.concatenate([[0], np.searchsorted(dealt, ends), [len(dealt)]])
+            total = np.concatenate([[np.uint64(0)], np.cumsum(mix(dealt), dtype=np.uint64)])
+            keys = mix(total[cut[1:]] - total[cut[:-1]] + np.uint64(salt)) ^ mix(names)
+            full = cut[1:] > cut[:-1]
+            weak = parts - full.sum() > spare
+            out.append(keys if weak and salt else keys[full])
+            if not weak:
+                break
     return np.concatenate(out)
 
 
+def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
+    """Which of 2**20 slots hold far more shingles than chance gives them, from
+    the counts of all documents. Every task treats shingles in them as frequent;
+    results do not depend on it, only the number of candidates does."""
+    pieces = 64
+
+    def count(batches):
+        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        seen: set[int] = set()
+        for batch in batches:
+            hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
+            for i in range(batch.num_rows):
+                shingles = shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
+                if (own := fingerprint(shingles)) not in seen:
+                    seen.add(own)
+                    slots = (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
+                    np.add.at(counts, slots, 1)
+        rows = [c.astype("<u4").tobytes() for c in np.split(counts, pieces)]
+        yield pa.RecordBatch.from_pydict({"piece": list(range(pieces)), "counts": rows})
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in group["counts"])
+        high = total > total.mean() + 8 * np.sqrt(total.mean()) + 16
+        return pd.DataFrame({"piece": group["piece"][:1], "high": [np.packbits(high).tobytes()]})
+
+    counted = docs.select("text").mapInArrow(count, "piece long, counts binary")
+    found = counted.groupBy("piece").applyInPandas(add, "piece long, high binary").collect()
+    packed = b"".join(r["high"] for r in sorted(found, key=lambda r: r["piece"]))
+    bits = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
+    return bits if len(bits) else np.zeros(1 << SLOT_BITS, bool)
+
+
 def _meet(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First index of each distinct key, and distinct edges from the first set
     of a key to its other sets."""
@@ -81,6 +121,7 @@ def _meet(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
 def _candidate_edges(docs: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
     """Edges a, b between fingerprints that share a part."""
+    frequent = frequent_slots(docs, shingle_words)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batch):
@@ -90,7 +131,8 @@ def _candidate_edges(docs: DataFrame, shingle_words: int, similarity: Fraction)
         for i in range(len(texts)):
             shingles = shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
             if len(shingles) and (own := fingerprint(shingles)) not in found:
-                found[own] = part_keys(shingles, similarity)
+                rare = shingles[~frequent[shingles >> np.uint64(64 - SLOT_BITS)]]
+                found[own] = part_keys(shingles, rare, similarity)
         if not found:
             return {"bucket": [], "keys": [], "ids": [], "a": [], "b": []}
         keys = np.concatenate(list(found.values()))
