@@ -60,7 +60,7 @@ def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> n
     for pair in (own - 1, own):
         largest = math.ceil(math.exp((pair + 2) * step)) + 1
         bound = math.floor(2 * largest * (1 - similarity) / (1 + similarity))
-        spare = 2 + bound // 10
+        spare = 2 + bound // 4
         parts = bound + 1 + spare
         ends = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
         names = np.arange(parts, dtype=np.uint64) + np.uint64((pair + 9) << 32)
