@@ -27,10 +27,6 @@ def spark():
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        root = tempfile.mkdtemp(prefix="tillroll-tests-")
-        session.sparkContext.setCheckpointDir(root)
-        session.conf.set("spark.checkpoint.dir", root)
     yield session
 
 

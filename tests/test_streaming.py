@@ -15,6 +15,7 @@ from tests.rows import records
 from tillroll.operators.current import latest_captures
 from tillroll.operators.reports import category_summary
 from tillroll.schema import RECORD_SCHEMA
+from tillroll.plans import exports, live
 from tillroll.streaming import live as L
 
 
@@ -69,7 +70,7 @@ def test_category_totals_match_batch(spark, scratch):
     src = os.path.join(scratch, "src")
     write_split(df, src, 4)
     out = os.path.join(scratch, "out")
-    run(L.start_category_totals, lambda: L.capture_stream(spark, src), out, os.path.join(scratch, "ck"))
+    run(L.start_category_totals, lambda: L.capture_stream(spark, src, 1), out, os.path.join(scratch, "ck"))
     got = sorted(L.read_category_totals(spark, out).collect(), key=str)
     expected = sorted(category_summary(df).collect(), key=str)
     assert got == expected
@@ -81,7 +82,7 @@ def test_current_sales_any_arrival_order(spark, scratch):
     for reverse in (False, True):
         base = os.path.join(scratch, f"r{reverse}")
         write_split(df, os.path.join(base, "src"), 5, reverse=reverse)
-        run(L.start_current_sales, lambda: L.capture_stream(spark, os.path.join(base, "src")),
+        run(L.start_current_sales, lambda: L.capture_stream(spark, os.path.join(base, "src"), 1),
             os.path.join(base, "out"), os.path.join(base, "ck"))
         got = sorted(L.read_current_sales(spark, os.path.join(base, "out")).collect(), key=str)
         assert [_plain(r) for r in got] == [_plain(r) for r in expected]
@@ -92,7 +93,7 @@ def test_daily_revenue_on_time_and_late(spark, scratch):
     src = os.path.join(scratch, "src")
     write_split(df, src, 6)
     out = os.path.join(scratch, "out")
-    run(L.start_daily_revenue, lambda: L.capture_stream(spark, src), out, os.path.join(scratch, "ck"))
+    run(L.start_daily_revenue, lambda: L.capture_stream(spark, src, 1), out, os.path.join(scratch, "ck"))
     got = {r.sale_day: (r.sale_count, r.revenue, r.late_count) for r in L.read_daily_revenue(spark, out).collect()}
     # Brute force over the same rows, by the definition of a late capture.
     expected = {}
@@ -114,5 +115,29 @@ def test_views_are_empty_before_any_capture(spark, scratch):
                         (L.start_current_sales, L.read_current_sales),
                         (L.start_daily_revenue, L.read_daily_revenue)]:
         base = os.path.join(scratch, start.__name__)
-        run(start, lambda: L.capture_stream(spark, src), os.path.join(base, "out"), os.path.join(base, "ck"))
+        run(start, lambda: L.capture_stream(spark, src, 1), os.path.join(base, "out"), os.path.join(base, "ck"))
         assert read(spark, os.path.join(base, "out")).count() == 0
+
+
+def test_future_dated_sale_does_not_close_earlier_days(spark, scratch):
+    days = [("a", "2024-12-31", 1), ("b", "2024-03-01", 2), ("c", "2024-03-03", 4), ("d", "2024-03-02", 5)]
+    rows = [
+        {"sale_id": i, "sale_date": d, "total_amount": 5.0, "exported_at": dt.datetime(2024, 3, n)}
+        for i, d, n in days
+    ]
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    write_split(records(spark, rows), src, 4)
+    run(L.start_daily_revenue, lambda: L.capture_stream(spark, src, 1), out, os.path.join(scratch, "ck"))
+    got = {str(r.sale_day): (r.sale_count, r.revenue) for r in L.read_daily_revenue(spark, out).collect()}
+    assert got == {day: (1, 5.0) for _, day, _ in days}
+
+
+def test_streams_read_tables_of_part_files(spark, scratch, sf001):
+    for name in ("sale_records", "doc_dumps"):
+        table = spark.read.parquet(f"{sf001}/{name}.parquet")
+        table.repartition(3).write.parquet(f"{scratch}/{name}.parquet")
+    jobs = [live.streaming_category_totals, live.streaming_current_sales]
+    for job in [*jobs, live.streaming_daily_revenue, exports.continuous_export]:
+        parts, single = job(spark, scratch), job(spark, sf001)
+        assert single.count() > 0
+        assert parts.exceptAll(single).count() == 0 and parts.count() == single.count()

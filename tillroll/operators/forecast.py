@@ -93,9 +93,9 @@ def fit(history: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _apply_season(months: DataFrame, season: DataFrame) -> DataFrame:
-    m = months.withColumn("month_of_year", F.month("month")).join(
-        season, ["series", "month_of_year"], "left"
-    )
+    factors = season.select(F.col("series").alias("_series"), F.col("month_of_year").alias("_month"), "seasonal")
+    same = F.col("series").eqNullSafe(F.col("_series")) & (F.month("month") == F.col("_month"))
+    m = months.join(factors, same, "left")
     seasonal = F.coalesce(F.col("seasonal"), F.lit(1.0))
     return m.withColumn("seasonal", seasonal).withColumn("forecast", F.col("trend") * seasonal)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans.ingest import INGEST_TO_PARQUET_SQL
 from tillroll.session import cluster_cores, state_partitions, work_dir
-from tillroll.sources.tables import doc_dumps
+from tillroll.sources.tables import doc_dumps, stream_path
 from tillroll.streaming import export as E
 
 
@@ -32,7 +32,7 @@ def continuous_export(
     checkpoint = checkpoint or f"{base}/checkpoint"
     with state_partitions(spark, cluster_cores(spark)):
         query = E.start_continuous_export(
-            E.document_stream(spark, data_dir, "doc_dumps.parquet"),
+            E.document_stream(spark, stream_path(data_dir, "doc_dumps")),
             raw_zone,
             checkpoint,
             available_now=True,

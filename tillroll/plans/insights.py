@@ -10,6 +10,7 @@ from tillroll.operators import approx as A
 from tillroll.operators import basket as B
 from tillroll.operators import customers as C
 from tillroll.operators import forecast as FC
+from tillroll.operators.current import latest_captures
 from tillroll.operators import freshness as FR
 from tillroll.operators import patterns as PT
 from tillroll.plans.sql_fragments import SALE_DAY, VALID
@@ -50,9 +51,15 @@ def product_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.product_pairs(sale_records(spark, data_dir))
 
 
+def _latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The latest capture of each sale, so that repeated captures count once."""
+    needed = ["sale_id", "exported_at", "sale_date", "category", "total_amount"]
+    return latest_captures(sale_records(spark, data_dir).select(*needed))
+
+
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Six-month revenue forecast, overall and per category."""
-    records = sale_records(spark, data_dir)
+    records = _latest_sales(spark, data_dir)
     overall = FC.forecast_revenue(records)
     by_category = FC.forecast_revenue(records, series="category")
     return overall.unionByName(by_category)
@@ -65,7 +72,7 @@ def pattern_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy of the six-month forecast, overall and per category."""
-    records = sale_records(spark, data_dir)
+    records = _latest_sales(spark, data_dir)
     return FC.backtest(records).unionByName(FC.backtest(records, series="category"))
 
 

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.plans.records import CURRENT_SALES_SQL
 from tillroll.plans.reports import CATEGORY_SUMMARY_SQL
 from tillroll.plans.sql_fragments import SALE_DAY, VALID
+from tillroll.sources.tables import stream_path
 from tillroll.session import cluster_cores, state_partitions, work_dir
 from tillroll.streaming import live as L
 
 
-CAPTURES = "sale_records.parquet"
+CAPTURES = "sale_records"
 
 
 def _run(spark: SparkSession, start: Callable[[], object]) -> None:
@@ -31,7 +32,7 @@ def streaming_category_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running sales and revenue per category from the capture stream."""
     base = work_dir(spark, "category_totals")
     _run(spark, lambda: L.start_category_totals(
-        L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
+        L.capture_stream(spark, stream_path(data_dir, CAPTURES)), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_category_totals(spark, f"{base}/out")
 
 
@@ -39,7 +40,7 @@ def streaming_current_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current state of each sale document from the capture stream."""
     base = work_dir(spark, "current_stream")
     _run(spark, lambda: L.start_current_sales(
-        L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
+        L.capture_stream(spark, stream_path(data_dir, CAPTURES)), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_current_sales(spark, f"{base}/out")
 
 
@@ -47,7 +48,7 @@ def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily valid revenue of on-time captures, with late captures counted apart."""
     base = work_dir(spark, "daily_revenue")
     _run(spark, lambda: L.start_daily_revenue(
-        L.capture_stream(spark, data_dir, CAPTURES), f"{base}/out", f"{base}/checkpoint", available_now=True))
+        L.capture_stream(spark, stream_path(data_dir, CAPTURES)), f"{base}/out", f"{base}/checkpoint", available_now=True))
     return L.read_daily_revenue(spark, f"{base}/out")
 
 

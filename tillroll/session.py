@@ -19,25 +19,18 @@ def _is_local(spark: SparkSession) -> bool:
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``. Only a local session without that
-    setting gets a fresh folder of its own; on a cluster the setting is
-    required, since a machine-local folder is not visible to executors.
+    Read from ``spark.checkpoint.dir``, or from what ``setCheckpointDir`` was
+    given. Only a local session with neither gets a fresh folder of its own; on
+    a cluster one is required, since a machine-local folder is not visible to
+    executors.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
     if not _is_local(spark):
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
-    root = tempfile.mkdtemp(prefix="tillroll-")
-    try:
-        spark.conf.set("spark.checkpoint.dir", root)
-    except Exception:
-        pass
-    try:
-        spark.sparkContext.setCheckpointDir(root)
-    except Exception:
-        pass
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def work_dir(spark: SparkSession, name: str) -> str:

@@ -9,6 +9,7 @@ Lines dumps of the sales collection, one row per line).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 RAW_SALES = "raw_sales"
 
@@ -23,6 +24,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path under which a file stream finds a table, be it one Parquet file or a
+    folder of part files: a pattern, since a stream refuses the path of a file."""
+    path = table_path(data_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def parquet_stream(
+    spark: SparkSession, schema: StructType | str, path: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files under ``path`` as a stream, all that have arrived at once or
+    ``files_per_trigger`` at a time, oldest first."""
+    reader = spark.readStream.schema(schema)
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
+    return reader.parquet(path)
+
+
 def sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every capture of every sale document, as stored (21 columns)."""
     return read_table(spark, data_dir, "sale_records")

@@ -33,6 +33,7 @@ from tillroll.functions.dates import sale_day
 from tillroll.functions.money import clean_amount, is_valid_sale, units_to_money, units_total
 from tillroll.schema import RECORD_COLUMNS, RECORD_SCHEMA
 from tillroll.sources.fs import child_names
+from tillroll.sources.tables import parquet_stream
 
 BATCH_PREFIX = "batch="
 LATE_AFTER_DAYS = 8
@@ -43,18 +44,16 @@ _CURRENT = "sale_id string, row struct<" + ", ".join(
     f"{f.name}: {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields[1:]
 ) + ">"
 _ON_TIME = "day_start timestamp, sale_count long, revenue_units decimal(38,0)"
-_LATE = "sale_day date, late_count long"
+_LATE = "sale_day date, late_count long, early_count long, early_units decimal(38,0)"
 
 
-def capture_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet") -> DataFrame:
-    """Parquet files of captured sale records under ``folder`` read as a
-    stream, one file per trigger, oldest first."""
-    return (
-        spark.readStream.schema(RECORD_SCHEMA)
-        .option("pathGlobFilter", pattern)
-        .option("maxFilesPerTrigger", 1)
-        .parquet(folder)
-    )
+def capture_stream(
+    spark: SparkSession, path: str, files_per_trigger: int | None = None
+) -> DataFrame:
+    """Parquet files of captured sale records under ``path`` (a folder, or a
+    pattern of files and folders) read as a stream. A trigger reads all files
+    that have arrived, or ``files_per_trigger`` of them, oldest first."""
+    return parquet_stream(spark, RECORD_SCHEMA, path, files_per_trigger)
 
 
 def _changelog_writer(target: str):
@@ -145,7 +144,9 @@ def read_current_sales(spark: SparkSession, target: str) -> DataFrame:
 
 
 def _dated_valid(captures: DataFrame) -> DataFrame:
+    """Valid dated sales, each marked late, or early when captured before its own day."""
     day = sale_day("sale_date")
+    start = F.col("sale_day").cast(T.TimestampNTZType())
     return (
         captures.where(is_valid_sale("total_amount"))
         .select(day.alias("sale_day"), "exported_at", "total_amount")
@@ -155,12 +156,16 @@ def _dated_valid(captures: DataFrame) -> DataFrame:
             F.col("exported_at")
             >= F.date_add(F.col("sale_day"), LATE_AFTER_DAYS).cast(T.TimestampNTZType()),
         )
+        .withColumn("early", F.coalesce(F.col("exported_at") < start, F.lit(False)))
     )
 
 
 def on_time_stream(captures: DataFrame) -> DataFrame:
-    """Streaming on-time sales and revenue per sale day, closed by the watermark."""
-    dated = _dated_valid(captures).where(~F.col("late"))
+    """Streaming on-time sales and revenue per sale day, closed by the watermark.
+
+    Sales dated after their capture are not in it: one of them would move the
+    watermark ahead and close days whose sales are still to come."""
+    dated = _dated_valid(captures).where(~F.col("late") & ~F.col("early"))
     return (
         dated.withColumn("day_start", F.to_timestamp(F.col("sale_day")))
         .withWatermark("day_start", f"{LATE_AFTER_DAYS} days")
@@ -172,14 +177,19 @@ def on_time_stream(captures: DataFrame) -> DataFrame:
     )
 
 
-def late_stream(captures: DataFrame) -> DataFrame:
-    """Streaming sale days of late captures, counted per trigger."""
-    return _dated_valid(captures).where(F.col("late")).select("sale_day")
+def apart_stream(captures: DataFrame) -> DataFrame:
+    """Streaming late captures and sales dated after their capture."""
+    return _dated_valid(captures).where(F.col("late") | F.col("early"))
 
 
-def _late_writer(target: str):
+def _apart_writer(target: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("sale_day").agg(F.count(F.lit(1)).alias("late_count"))
+        early = F.col("early")
+        counts = batch.groupBy("sale_day").agg(
+            F.count_if("late").alias("late_count"),
+            F.count_if(early).alias("early_count"),
+            units_total(F.when(early, F.col("total_amount"))).alias("early_units"),
+        )
         counts.write.mode("overwrite").parquet(f"{target.rstrip('/')}/{BATCH_PREFIX}{batch_id:09d}")
 
     return write
@@ -187,12 +197,12 @@ def _late_writer(target: str):
 
 def start_daily_revenue(captures: DataFrame, target: str, checkpoint: str,
                         available_now: bool = False, interval: str = "60 seconds") -> list[StreamingQuery]:
-    """Start the on-time and the late query; both keep their own checkpoint."""
+    """Start the on-time query and that of sales counted apart; both keep their own checkpoint."""
     on_time = _start(on_time_stream(captures), "update", f"{target}/on_time",
                      f"{checkpoint}/on_time", available_now, interval)
     writer = (
-        late_stream(captures).writeStream.option("checkpointLocation", f"{checkpoint}/late")
-        .foreachBatch(_late_writer(f"{target}/late"))
+        apart_stream(captures).writeStream.option("checkpointLocation", f"{checkpoint}/late")
+        .foreachBatch(_apart_writer(f"{target}/late"))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval
@@ -210,11 +220,17 @@ def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
         F.col("t.revenue_units").alias("revenue_units"),
     )
     late = _changelog(spark, f"{target}/late", _LATE).groupBy("sale_day").agg(
-        F.sum("late_count").alias("late_count")
+        F.sum("late_count").alias("late_count"),
+        F.sum("early_count").alias("early_count"),
+        F.sum("early_units").cast("decimal(38,0)").alias("early_units"),
     )
+    none = F.lit(0)
+    units = F.coalesce("revenue_units", none) + F.coalesce("early_units", none)
     return on_time.join(late, "sale_day", "full").select(
         "sale_day",
-        F.coalesce("sale_count", F.lit(0)).cast("long").alias("sale_count"),
-        F.coalesce(units_to_money(F.col("revenue_units")), F.lit(0.0)).alias("revenue"),
+        (F.coalesce("sale_count", none) + F.coalesce("early_count", none))
+        .cast("long")
+        .alias("sale_count"),
+        units_to_money(units.cast("decimal(38,0)")).alias("revenue"),
         F.coalesce("late_count", F.lit(0)).cast("long").alias("late_count"),
     )
