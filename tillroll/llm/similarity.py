@@ -33,7 +33,7 @@ from tillroll.llm.words import hash_words, mix, shingle_set
 
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
-SLOT_BITS = 20
+SLOT_BITS = 23
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -77,13 +77,13 @@ def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> n
 
 
 def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
-    """Which of 2**20 slots hold far more shingles than chance gives them, from
-    the counts of all documents. Every task treats shingles in them as frequent;
+    """Which of 2**23 slots hold far more shingles than chance gives them, from
+    the counts of all documents (up to 255 from each task). Every task treats shingles in them as frequent;
     results do not depend on it, only the number of candidates does."""
     pieces = 64
 
     def count(batches):
-        counts = np.zeros(1 << SLOT_BITS, np.int64)
+        counts = np.zeros(1 << SLOT_BITS, np.uint32)
         seen: set[int] = set()
         for batch in batches:
             hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
@@ -92,13 +92,13 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
                 if (own := fingerprint(shingles)) not in seen:
                     seen.add(own)
                     slots = (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
-                    np.add.at(counts, slots, 1)
-        rows = [c.astype("<u4").tobytes() for c in np.split(counts, pieces)]
+                    np.add.at(counts, slots, np.uint32(1))
+        rows = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in np.split(counts, pieces)]
         yield pa.RecordBatch.from_pydict({"piece": list(range(pieces)), "counts": rows})
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, "<u4").astype(np.int64) for c in group["counts"])
-        high = total > total.mean() + 8 * np.sqrt(total.mean()) + 16
+        total = sum(np.frombuffer(c, np.uint8).astype(np.int64) for c in group["counts"])
+        high = total > total.mean() + 6 * np.sqrt(total.mean()) + 8
         return pd.DataFrame({"piece": group["piece"][:1], "high": [np.packbits(high).tobytes()]})
 
     counted = docs.select("text").mapInArrow(count, "piece long, counts binary")
