@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import work_dir
 
+#: Rows that a function gets at once, which bounds the memory of its arrays.
+BATCH_ROWS = 2048
+
 
 class Stages:
     """Writes intermediate tables as Parquet and reads them back, which cuts
@@ -37,7 +40,7 @@ class Stages:
 def map_batches(
     df: DataFrame, function: Callable[[pa.RecordBatch], Iterator[dict] | dict], schema: str
 ) -> DataFrame:
-    """Apply ``function`` to each Arrow batch; it returns columns by name (or an
+    """Apply ``function`` to Arrow batches of bounded size; it returns columns by name (or an
     iterator of such), which become rows of ``schema``."""
     from pyspark.sql.pandas.types import to_arrow_schema
     from pyspark.sql.types import StructType
@@ -45,11 +48,12 @@ def map_batches(
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = function(batch)
-            for columns in [made] if isinstance(made, dict) else made:
-                arrays = [pa.array(columns[f.name], type=f.type) for f in arrow]
-                yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
+        for whole in batches:
+            for at in range(0, whole.num_rows, BATCH_ROWS):
+                made = function(whole.slice(at, BATCH_ROWS))
+                for columns in [made] if isinstance(made, dict) else made:
+                    arrays = [pa.array(columns[f.name], type=f.type) for f in arrow]
+                    yield pa.RecordBatch.from_arrays(arrays, schema=arrow)
 
     return df.mapInArrow(run, schema)
 

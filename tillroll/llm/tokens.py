@@ -10,7 +10,7 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHED_WORDS = 1_300_000
+CACHED_WORDS = 900_000
 #: Where splitting at white space could change ids: separators that only Python
 #: takes for white space, and strings of special tokens.
 _WHOLE = re.compile(r"[\x1c-\x1f]|<\|")
