@@ -31,6 +31,30 @@ def test_numbers_dates_and_wrong_types(spark):
     assert rows["S4"].discount_applied is True
 
 
+def test_values_are_typed_by_their_json_type(spark):
+    # Made-up documents whose texts look like JSON and whose values have odd types.
+    texts = [
+        '{"_id": 77, "sale_id": "S1", "product_name": "[New] Lamp", "category": 5, "region": true}',
+        '{"_id": ["x"], "sale_id": "S2", "product_name": "{Pro} Mug", "discount_applied": "true"}',
+        '{"_id": "{x}", "sale_id": "S3", "product_name": "null", "store_id": "12", "quantity": true}',
+        '{"_id": {"other": 1}, "sale_id": "S4", "discount_applied": false, "total_amount": "1e3"}',
+    ]
+    rows = {r.sale_id: r for r in parse_documents(docs(spark, texts)).collect()}
+    assert [rows[s].product_name for s in ("S1", "S2", "S3")] == ["[New] Lamp", "{Pro} Mug", "null"]
+    assert rows["S1"].category is None and rows["S1"].region is None
+    assert rows["S2"].discount_applied is None and rows["S4"].discount_applied is False
+    assert rows["S3"].store_id == "12" and rows["S3"].quantity is None
+    assert rows["S4"].total_amount == 1000.0
+    ids = {r.sale_id for r in normalise_documents(docs(spark, texts)).collect()}
+    assert ids == {"S1", "S2", "{x}", "S4"}
+
+
+def test_lines_that_are_no_documents_give_empty_rows(spark):
+    # Made-up broken lines: cut off, no object, empty.
+    rows = parse_documents(docs(spark, ['{"sale_id": "S1", "qu', "5", "", None])).collect()
+    assert len(rows) == 4 and all(r.total_amount is None for r in rows)
+
+
 def test_escaped_and_raw_text_read_the_same(spark):
     raw = json.dumps({"sale_id": "S1", "product_name": "Café \"x\", ok"}, ensure_ascii=False)
     escaped = json.dumps({"sale_id": "S2", "product_name": "Café \"x\", ok"}, ensure_ascii=True)
@@ -99,7 +123,6 @@ def test_files_read_like_dumped_text(spark, scratch):
         handle.write("\n".join(texts) + "\n")
     from tillroll.sources.documents import derive_sale_id
 
-    # Object ids keep their original spacing as text; the derived ids agree.
     from_files = derive_sale_id(read_documents(spark, folder, with_id=True))
     from_text = derive_sale_id(parse_documents(docs(spark, texts), with_id=True))
     def key(r):

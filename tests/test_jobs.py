@@ -94,8 +94,32 @@ def test_current_state_merge_is_idempotent_and_keeps_newer(spark, scratch):
     assert merge_latest(spark, later, table) == v2
 
 
-def test_dashboard_refresh_counts_each_figure(spark, sf001):
-    counts = {r.figure: r.rows for r in analysis.dashboard_refresh(spark, sf001).collect()}
-    figures = analysis.dashboard_figures(sale_records(spark, sf001))
-    assert counts == {name: df.count() for name, df in figures.items()}
-    assert counts["headline"] == 1 and counts["leaderboard_top"] == 10 and counts["description"] == 7
+def test_dashboard_refresh_stores_the_values_of_every_figure(spark, sf001):
+    rows = analysis.dashboard_refresh(spark, sf001).collect()
+    found = {(r.figure, r.item, r.measure): r.value for r in rows}
+    assert len(found) == len(rows)
+    sales = sale_records(spark, sf001)
+    expected = {}
+    for name, report, key in analysis.DASHBOARD_FIGURES:
+        for row in report(sales).collect():
+            values = row.asDict()
+            item = values.pop(key) if key else ""
+            item = None if item is None else str(item)
+            expected |= {(name, item, m): v for m, v in values.items()}
+    assert found.keys() == expected.keys()
+    for at, value in expected.items():
+        assert found[at] == value or abs(found[at] - value) <= 1e-9 * abs(value), at
+
+
+def test_figures_of_a_few_sales(spark):
+    from tests.rows import records
+
+    sales = records(spark, [
+        {"category": "Home", "total_amount": 30.0},
+        {"category": "Home", "total_amount": None},
+        {"category": None, "total_amount": 10.0},
+    ])
+    summary = analysis.figure_values(R.category_summary(sales), "summary", "category")
+    found = {(r.figure, r.item, r.measure): r.value for r in summary.collect()}
+    assert found[("summary", "Home", "revenue")] == 30.0
+    assert found[("summary", None, "revenue")] == 10.0

@@ -164,29 +164,50 @@ def named_analysis(spark: SparkSession, data_dir: str, name: str = "category") -
     return run_named_analysis(sale_records(spark, data_dir), name)
 
 
-def dashboard_figures(records: DataFrame, k: int = 10) -> dict[str, DataFrame]:
-    """Every figure of the dashboard page, as lazy DataFrames."""
-    return {
-        "headline": R.overview_kpis(records),
-        "shares": R.category_share(records),
-        "top_products": R.top_product_revenue(records),
-        "daily_series": R.daily_series(records),
-        "leaderboard": R.customer_leaderboard(records),
-        "leaderboard_top": R.customer_leaderboard(records, k),
-        "description": X.describe_numeric(records),
-    }
+# The dashboard's figures, and the column that names the items of each.
+DASHBOARD_FIGURES: list[tuple[str, Callable[[DataFrame], DataFrame], str | None]] = [
+    ("overview_kpis", R.overview_kpis, None),
+    ("category_share", R.category_share, "category"),
+    ("top_product_revenue", R.top_product_revenue, "product_name"),
+    ("daily_series", R.daily_series, "sale_day"),
+    ("customer_leaderboard", R.customer_leaderboard, "user_id"),
+    ("describe_numeric", X.describe_numeric, "column_name"),
+]
+
+
+def figure_values(figure: DataFrame, name: str, key: str | None) -> DataFrame:
+    """A report as one row per item and measure: figure, item, measure, value.
+    A measure that is null keeps its row."""
+    measures = F.array(
+        *[
+            F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value"))
+            for c in figure.columns
+            if c != key
+        ]
+    )
+    item = F.col(key).cast("string") if key else F.lit("")
+    return figure.select(F.lit(name).alias("figure"), item.alias("item"), F.inline(measures))
 
 
-def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Recompute every dashboard figure and return, per figure, its number of
-    rows. Each figure reads only the columns it needs from the Parquet zone."""
+def dashboard_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of the dashboard in one table (figure, item, measure, value):
+    headline figures, category shares, top products, daily series, the whole
+    customer leaderboard and the description of numeric columns. All come from
+    one listing of the table's files, and each reads only the columns it needs."""
     records = sale_records(spark, data_dir)
-    figures = dashboard_figures(records)
-    counts = [
-        fig.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("figure"), "rows")
-        for name, fig in figures.items()
-    ]
-    return reduce(DataFrame.unionByName, counts)
+    return reduce(
+        DataFrame.unionByName,
+        [figure_values(report(records), name, key) for name, report, key in DASHBOARD_FIGURES],
+    )
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recompute every dashboard figure and store them as Parquet, one partition
+    per figure, so that a page reads just the figures it shows. Returns the
+    stored figures."""
+    path = f"{out_dir or work_dir(spark, 'dashboard')}/figures"
+    write_result(dashboard_figures(spark, data_dir), path, partition_by=["figure"])
+    return spark.read.parquet(path).select("figure", "item", "measure", "value")
 
 
 # Reference SQL (DuckDB) for the default report chosen by name.

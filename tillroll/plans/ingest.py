@@ -90,17 +90,14 @@ def _json_field(name: str, kind: str) -> str:
     if kind == "string":
         return (
             f"CASE WHEN {jt} = 'OBJECT' THEN json_extract_string(doc::JSON, '$.\"{name}\".\"$date\"') "
-            f"WHEN {jt} = 'ARRAY' THEN NULL ELSE {text} END"
+            f"WHEN {jt} = 'VARCHAR' THEN {text} END"
         )
     scalar = f"CASE WHEN {jt} IN ('OBJECT', 'ARRAY') THEN NULL ELSE {text} END"
     if kind == "int":
         return f"CASE WHEN regexp_matches({scalar}, '{_INT}') THEN TRY_CAST({scalar} AS INTEGER) END"
     if kind == "double":
         return f"CASE WHEN regexp_matches({scalar}, '{_NUM}') THEN TRY_CAST({scalar} AS DOUBLE) END"
-    return (
-        f"CASE WHEN lower({scalar}) = 'true' THEN true WHEN lower({scalar}) = 'false' "
-        "THEN false END"
-    )
+    return f"CASE WHEN {jt} = 'BOOLEAN' THEN {text} = 'true' END"
 
 
 def _kind(dtype) -> str:
