@@ -123,3 +123,17 @@ def test_figures_of_a_few_sales(spark):
     found = {(r.figure, r.item, r.measure): r.value for r in summary.collect()}
     assert found[("summary", "Home", "revenue")] == 30.0
     assert found[("summary", None, "revenue")] == 10.0
+
+
+def test_collection_reports_cover_the_exported_sales(spark, sf001, scratch):
+    values = analysis.collection_reports(spark, sf001, scratch).collect()
+    found = {(r.report, r.group_key, r.measure): r.value for r in values}
+    assert len(found) == len(values) and all(r.group_key is not None for r in values)
+    sold = valid_sales(ingest.ingest_to_parquet(spark, sf001))
+    expected = {r.region: r.n for r in sold.groupBy("region").agg(F.count("*").alias("n")).collect()}
+    regions = {k[1]: v for k, v in found.items() if k[0] == "region_stats" and k[2] == "sale_count"}
+    # The export turns commas in texts into semicolons; regions hold none.
+    assert regions == expected
+    again = analysis.curated_reports(spark, sf001, f"{scratch}/again", raw_zone=f"{scratch}/raw")
+    rows = {r.report: r.rows for r in again.collect()}
+    assert len(rows) == 9 and rows["region_stats"] == len(expected)

@@ -22,10 +22,11 @@ from tillroll.operators.measures import ranking_order
 from tillroll.plans.reports import CATEGORY_SUMMARY_SQL
 from tillroll.session import work_dir
 from tillroll.sinks.files import write_concurrently, write_delimited, write_result
-from tillroll.sources.delimited import split_records
+from tillroll.sources.delimited import scan_raw_zone, split_records
 from tillroll.sources.documents import parse_documents
 from tillroll.sources.tables import doc_dumps, export_lines, sale_records
 from tillroll.schema import SALE_COLUMNS
+from tillroll.streaming.export import export_until_done, read_exports
 
 # Columns the curated reports read; only these are parsed and cached.
 CURATED_COLUMNS = [
@@ -61,26 +62,46 @@ def _stored_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def curated_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load the comma-separated raw zone once, keep valid sales, and store the
-    nine curated reports as tab-separated text. Returns each report's stored
-    row count."""
-    out_dir = out_dir or work_dir(spark, "curated")
-    valid = (
-        valid_sales(split_records(export_lines(spark, data_dir)))
-        .select(*CURATED_COLUMNS)
-        .persist(StorageLevel.MEMORY_AND_DISK)
+def run_curated_reports(records: DataFrame, out_dir: str) -> dict[str, str]:
+    """Store the nine curated reports of the valid sales in ``records`` as
+    tab-separated text, each in the folder of its name, and all of them as one
+    Parquet table, ``values``. Returns the folder of each."""
+    valid = valid_sales(records).select(*CURATED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    reports = {name: report(valid) for name, report in CURATED_REPORTS}
+    values = reduce(
+        DataFrame.unionByName,
+        [figure_values(df, name, df.columns[0]) for name, df in reports.items()],
     )
+    writes = {name: partial(write_delimited, df, f"{out_dir}/{name}") for name, df in reports.items()}
     try:
-        folders = write_concurrently(
-            {
-                name: partial(write_delimited, report(valid), f"{out_dir}/{name}")
-                for name, report in CURATED_REPORTS
-            }
+        return write_concurrently(
+            writes | {"values": partial(write_result, values, f"{out_dir}/values")}
         )
     finally:
         valid.unpersist()
-    return _stored_counts(spark, folders)
+
+
+def curated_reports(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, raw_zone: str | None = None
+) -> DataFrame:
+    """Load the comma-separated raw zone once, keep valid sales, and store the
+    nine curated reports as tab-separated text. Returns each report's stored
+    row count. ``raw_zone`` names a folder of export files to read instead of
+    the table of export lines in ``data_dir``."""
+    records = scan_raw_zone(spark, raw_zone) if raw_zone else split_records(export_lines(spark, data_dir))
+    folders = run_curated_reports(records, out_dir or work_dir(spark, "curated"))
+    return _stored_counts(spark, {name: folders[name] for name, _ in CURATED_REPORTS})
+
+
+def collection_reports(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Take the dumped sales collection to the curated reports: export it to a
+    new raw zone, then report on what that zone holds. Returns all reports in
+    one table: report, group_key, measure, value."""
+    out_dir = out_dir or work_dir(spark, "collection")
+    raw_zone = f"{out_dir}/raw"
+    export_until_done(spark, doc_dumps(spark, data_dir), raw_zone)
+    folders = run_curated_reports(read_exports(spark, raw_zone), f"{out_dir}/reports")
+    return spark.read.parquet(folders["values"]).toDF("report", "group_key", "measure", "value")
 
 
 def run_core_analysis(records: DataFrame, out_dir: str, k: int = 10) -> dict[str, DataFrame]:
