@@ -103,6 +103,18 @@ def test_repeated_passages_equal_brute_force(docs, texts):
     assert {r["doc_id"]: (r["n_words"], r["n_removed"], r["text"]) for r in found} == expected
 
 
+@pytest.mark.parametrize("doc_id", [None, 4])
+def test_repeated_passages_of_texts_that_share_an_id_or_have_none(spark, doc_id):
+    passage = " ".join(f"p{i}" for i in range(25))
+    long = " ".join(f"a{i}" for i in range(60))
+    rows = [(doc_id, f"{long} {passage}"), (doc_id, f"b {passage} c"), (7, f"d {passage}")]
+    found = remove_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"))
+    left = {(r["doc_id"], r["text"]) for r in found.collect()}
+    first = {(doc_id, f"{long} {passage}"), (doc_id, "b c")}
+    second = {(doc_id, long), (doc_id, f"b {passage} c")}
+    assert left in (first | {(7, "d")}, second | {(7, "d")})
+
+
 def test_benchmark_passages_are_found_despite_substitutions(spark):
     item = [f"b{i}" for i in range(30)]
     changed = ["x" if i in (6, 14, 22) else w for i, w in enumerate(item)]

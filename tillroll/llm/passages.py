@@ -32,12 +32,13 @@ def cover_period(window: int) -> int:
 
 
 def _repeats(
-    keys: np.ndarray, docs: np.ndarray, places: np.ndarray, first_too: bool
+    keys: np.ndarray, docs: np.ndarray, texts: np.ndarray, places: np.ndarray, first_too: bool
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Indexes of the first occurrence (smallest document, then place) of each
-    key, and of the occurrences of repeated keys, with the first or without."""
-    order = np.lexsort((places, docs, keys))
-    k, d, p = keys[order], docs[order], places[order]
+    """Indexes of the first occurrence (smallest document, then text, then place)
+    of each key, and of the occurrences of repeated keys, with the first or
+    without."""
+    order = np.lexsort((places, texts, docs, keys))
+    k, d, t, p = keys[order], docs[order], texts[order], places[order]
     new = np.ones(len(k), bool)
     new[1:] = k[1:] != k[:-1]
     starts = np.flatnonzero(new)
@@ -46,44 +47,47 @@ def _repeats(
         marked = np.repeat(sizes > 1, sizes)
     else:
         first = np.repeat(starts, sizes)
-        marked = (d != d[first]) | (p != p[first])
+        marked = (d != d[first]) | (t != t[first]) | (p != p[first])
     return order[starts], order[marked]
 
 
 def _marked_places(
     docs: DataFrame, read: Callable, first_too: bool, partitions: int
 ) -> DataFrame:
-    """Places of repeated keys for each document: doc_id, places (32-bit integers).
+    """Places of repeated keys for each document: doc_id, text_key, places (32-bit
+    integers).
 
-    ``read`` gives the keys, document ids and places of an Arrow batch. Repeats
-    within a batch are settled there; one occurrence of each key travels on, so
-    a key that is everywhere costs one entry for each batch.
+    ``read`` gives the keys, document ids, text keys and places of an Arrow batch.
+    Only id and text key together tell documents apart: ids can be missing or
+    repeat. Repeats within a batch are settled there; one occurrence of each key
+    travels on, so a key that is everywhere costs one entry for each batch.
     """
     buckets, slots = 2 * partitions, partitions
-    names = ("keys", "docs", "places", "marked_docs", "marked_places")
-    kinds = (np.uint64, np.int64, np.int32, np.int64, np.int32)
+    names = ("keys", "docs", "texts", "places", "marked_docs", "marked_texts", "marked_places")
+    kinds = (np.uint64, np.int64, np.int64, np.int32, np.int64, np.int64, np.int32)
 
     def deal(batch):
-        keys, ids, places = read(batch)
-        sent, marked = _repeats(keys, ids, places, first_too)
+        keys, *where_found = read(batch)
+        sent, marked = _repeats(keys, *where_found, first_too)
         sent = np.sort(sent)
         bucket = (keys[sent] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
         where, start = np.unique(bucket[order], return_index=True)
         rows = np.split(sent[order], start[1:]) if len(where) else []
         spread = np.array_split(np.sort(marked), len(rows)) if rows else []
-        columns = [(keys, rows), (ids, rows), (places, rows), (ids, spread), (places, spread)]
+        columns = [(values, rows) for values in (keys, *where_found)]
+        columns += [(values, spread) for values in where_found]
         return {"bucket": where} | {
             n: [values[r].tobytes() for r in parts] for n, (values, parts) in zip(names, columns)
         }
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        keys, ids, places, more, more_places = (
+        keys, *columns = (
             np.frombuffer(b"".join(group[n]), kind) for n, kind in zip(names, kinds)
         )
-        _, marked = _repeats(keys, ids, places, first_too)
-        found, at = np.append(ids[marked], more), np.append(places[marked], more_places)
-        slot = (mix(found.astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
+        _, marked = _repeats(keys, *columns[:3], first_too)
+        found, texts, at = (np.append(a[marked], b) for a, b in zip(columns[:3], columns[3:]))
+        slot = (mix((found ^ texts).astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         where, start = np.unique(slot[order], return_index=True)
         parts = np.split(order, start[1:]) if len(where) else []
@@ -91,21 +95,35 @@ def _marked_places(
             {
                 "slot": where,
                 "docs": [found[p].tobytes() for p in parts],
+                "texts": [texts[p].tobytes() for p in parts],
                 "places": [at[p].tobytes() for p in parts],
             }
         )
 
     def by_document(group: pd.DataFrame) -> pd.DataFrame:
-        found = np.frombuffer(b"".join(group["docs"]), np.int64)
+        found, texts = (np.frombuffer(b"".join(group[n]), np.int64) for n in ("docs", "texts"))
         at = np.frombuffer(b"".join(group["places"]), np.int32)
-        order = np.argsort(found, kind="stable")
-        own, start = np.unique(found[order], return_index=True)
-        parts = np.split(at[order], start[1:]) if len(own) else []
-        return pd.DataFrame({"doc_id": own, "places": [p.tobytes() for p in parts]})
+        order = np.lexsort((texts, found))
+        found, texts = found[order], texts[order]
+        new = np.ones(len(found), bool)
+        new[1:] = (found[1:] != found[:-1]) | (texts[1:] != texts[:-1])
+        start = np.flatnonzero(new)
+        parts = np.split(at[order], start[1:]) if len(start) else []
+        return pd.DataFrame(
+            {
+                "doc_id": found[start],
+                "text_key": texts[start],
+                "places": [p.tobytes() for p in parts],
+            }
+        )
 
     dealt = map_batches(docs, deal, "bucket long, " + ", ".join(f"{n} binary" for n in names))
-    marks = dealt.groupBy("bucket").applyInPandas(gather, "slot long, docs binary, places binary")
-    return marks.groupBy("slot").applyInPandas(by_document, "doc_id long, places binary")
+    marks = dealt.groupBy("bucket").applyInPandas(
+        gather, "slot long, docs binary, texts binary, places binary"
+    )
+    return marks.groupBy("slot").applyInPandas(
+        by_document, "doc_id long, text_key long, places binary"
+    )
 
 
 def _places(packed: bytes | None) -> np.ndarray:
@@ -119,23 +137,28 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     Returns one row per input row: doc_id, n_words, n_removed and text, the
     words left joined by single spaces. Null and empty texts have no words.
-    Rows that repeat a doc_id are copies of one document, of which neither is
-    earlier; rows without one come first. Other columns are ignored.
+    Rows without a doc_id come first. Different texts under one doc_id, or
+    without one, are documents of their own, in a fixed order; rows equal in both
+    are copies of one document, of which neither is earlier. Other columns are
+    ignored.
     """
     spark = docs.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     period = cover_period(window)
     anchor = window - period + 1
-    texts = docs.select(F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"), "text")
+    texts = docs.select(
+        F.coalesce("doc_id", F.lit(_NO_ID)).alias("doc_id"),
+        F.xxhash64("text").alias("text_key"),
+        "text",
+    )
 
     def collect(batch, find):
         hashes, _, bounds = hash_words(utf8(batch.column("text")))
-        ids = batch.column("doc_id").to_pylist()
-        found = [find(i, hashes[bounds[i] : bounds[i + 1], 0]) for i in range(len(ids))]
+        found = [find(i, hashes[bounds[i] : bounds[i + 1], 0]) for i in range(batch.num_rows)]
         sizes = [len(keys) for keys, _ in found]
         return (
             np.concatenate([np.empty(0, np.uint64), *[keys for keys, _ in found]]),
-            np.repeat(np.array(ids, np.int64), sizes),
+            *[np.repeat(batch.column(c).to_numpy(), sizes) for c in ("doc_id", "text_key")],
             np.concatenate([np.empty(0, np.int32), *[at for _, at in found]]).astype(np.int32),
         )
 
@@ -168,7 +191,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         return collect(batch, find)
 
     def with_places(marks: DataFrame) -> DataFrame:
-        return texts.join(marks.hint("shuffle_hash"), "doc_id", "left")
+        return texts.join(marks.hint("shuffle_hash"), ["doc_id", "text_key"], "left")
 
     def remove(batch):
         kept_texts, totals, removed = [], [], []
