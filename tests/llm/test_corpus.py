@@ -137,6 +137,15 @@ def test_benchmark_passages_are_found_despite_substitutions(spark):
     assert benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_contaminated_texts_go_without_an_id_or_under_a_shared_one(spark):
+    item = " ".join(f"b{i}" for i in range(30))
+    clean = [(None, "clean"), (None, None), (1, "also clean"), (2, None)]
+    rows = [*clean, (None, f"before {item}"), (1, f"{item} after")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert {tuple(r) for r in drop_contaminated(docs, benchmark).collect()} == set(clean)
+
+
 def test_blocks_round_trip():
     random = np.random.default_rng(0)
     for size, high in itertools.product((0, 1, 63, 1024, 1025, 5000), (1, 2, 300, 50_000, 2**32 - 1)):

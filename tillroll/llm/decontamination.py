@@ -58,17 +58,9 @@ def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int,
     return low + start, end - start, int(equal[start:end].sum())
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int = 12) -> DataFrame:
-    """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text) of
-    at least ``least_equal`` equal words (all words of a shorter benchmark text).
-
-    Returns the best overlap for each document and item: doc_id, item_id, word
-    (where it starts in the document), n_words and n_equal. Documents without
-    one have no row. Case and punctuation are ignored. Benchmark texts of fewer
-    than ten words are too short to tell a leak from common phrases and are not
-    looked for; null and empty texts match nothing. Rows that repeat an id are
-    searched like others and give one row together.
-    """
+def _overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int) -> DataFrame:
+    """Every verified overlap, with the hash of its document's text as text_key:
+    ids can be missing or repeat."""
     stages = Stages(docs.sparkSession, "overlaps")
 
     def read_items(batch):
@@ -110,13 +102,14 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int =
         rows, places, doc = rows[order], places[order], doc[order]
         apart = np.flatnonzero((np.diff(doc) > 0) | (np.diff(places) > AROUND)) + 1
         runs = [r for r in np.split(np.arange(len(places)), apart) if len(r)]
-        found = {k: [] for k in ("doc_id", "start", "words", "hashes", "places")}
-        ids = batch.column("doc_id").to_pylist()
+        found = {k: [] for k in ("doc_id", "text_key", "start", "words", "hashes", "places")}
+        ids, text_keys = (batch.column(c).to_pylist() for c in ("doc_id", "text_key"))
         for run in runs:
             own = doc[run[0]]
             low = max(bounds[own], places[run[0]] - AROUND)
             high = min(bounds[own + 1], places[run[-1]] + len(MASKS[0]) + AROUND)
             found["doc_id"].append(ids[own])
+            found["text_key"].append(text_keys[own])
             found["start"].append(int(low - bounds[own]))
             found["words"].append(words[low:high].tobytes())
             found["hashes"].append(every[rows[run], places[run]].astype(np.int64))
@@ -125,10 +118,11 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int =
 
     runs = stages.keep(
         map_batches(
-            docs.select("doc_id", "text"),
+            docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")),
             read_docs,
-            "doc_id long, start long, words binary, hashes array<long>, places array<long>",
-        ).withColumn("run", F.xxhash64("doc_id", "start", "words"))
+            "doc_id long, text_key long, start long, words binary, hashes array<long>, "
+            "places array<long>",
+        ).withColumn("run", F.xxhash64("doc_id", "text_key", "start", "words"))
     )
     hits = (
         runs.select("run", F.explode(F.arrays_zip("hashes", "places")).alias("seed"))
@@ -137,24 +131,41 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int =
         .select("run", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
         .distinct()
     )
-    aligned = hits.join(runs.select("run", "doc_id", "start", "words"), "run").join(
+    aligned = hits.join(runs.select("run", "doc_id", "text_key", "start", "words"), "run").join(
         items.select("item_id", F.col("words").alias("item")), "item_id"
     )
 
     def verify(batch):
-        found = {k: [] for k in ("doc_id", "item_id", "word", "n_words", "n_equal")}
+        found = {k: [] for k in ("doc_id", "text_key", "item_id", "word", "n_words", "n_equal")}
         for row in batch.to_pylist():
             words, item = (np.frombuffer(row[k], np.uint64) for k in ("words", "item"))
             start, length, equal = best_overlap(words, item, row["shift"])
             if equal >= min(least_equal, len(item)):
-                values = (row["doc_id"], row["item_id"], row["start"] + start, length, equal)
+                ids = (row["doc_id"], row["text_key"], row["item_id"])
+                values = (*ids, row["start"] + start, length, equal)
                 for name, value in zip(found, values):
                     found[name].append(value)
         return found
 
-    overlaps = map_batches(
-        aligned, verify, "doc_id long, item_id long, word long, n_words long, n_equal long"
+    return map_batches(
+        aligned,
+        verify,
+        "doc_id long, text_key long, item_id long, word long, n_words long, n_equal long",
     )
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int = 12) -> DataFrame:
+    """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text) of
+    at least ``least_equal`` equal words (all words of a shorter benchmark text).
+
+    Returns the best overlap for each document and item: doc_id, item_id, word
+    (where it starts in the document), n_words and n_equal. Documents without
+    one have no row. Case and punctuation are ignored. Benchmark texts of fewer
+    than ten words are too short to tell a leak from common phrases and are not
+    looked for; null and empty texts match nothing. Rows that repeat an id are
+    searched like others and give one row together.
+    """
+    overlaps = _overlaps(docs, benchmark, least_equal)
     best = F.max(F.struct("n_equal", -F.col("n_words"), -F.col("word"))).alias("best")
     return overlaps.groupBy("doc_id", "item_id").agg(best).select(
         "doc_id",
@@ -166,6 +177,10 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int =
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, least_equal: int = 12) -> DataFrame:
-    """The documents without a benchmark overlap, unchanged."""
-    found = benchmark_overlaps(docs, benchmark, least_equal).select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_anti").select(*docs.columns)
+    """The documents without a benchmark overlap, unchanged. Rows without a
+    doc_id, or that repeat one, are each judged by their own text."""
+    found = _overlaps(docs, benchmark, least_equal).select("doc_id", "text_key").distinct()
+    same = docs["doc_id"].eqNullSafe(found["doc_id"]) & (
+        F.xxhash64(docs["text"]) == found["text_key"]
+    )
+    return docs.join(found, same, "left_anti")
