@@ -82,6 +82,15 @@ def test_similar_documents_equal_all_pairs(docs, texts):
         assert {i: (r["n_shingles"], r["n_links"], r["component_id"]) for i, r in found.items()} == expected
 
 
+def test_a_text_without_an_id_links_its_near_copies(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    before, after = (" ".join(f"{c}{i}" for i in range(15)) for c in "ab")
+    rows = [(1, f"{before} {text}"), (None, text), (None, text), (2, f"{text} {after}")]
+    found = similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    groups = sorted((r["doc_id"] or 0, r["n_links"], r["component_id"]) for r in found)
+    assert groups == [(0, 3, 1), (0, 3, 1), (1, 2, 1), (2, 2, 1)]
+
+
 def test_one_document_of_each_group_stays(spark):
     text = " ".join(f"w{i}" for i in range(60))
     rows = [(5, text), (3, text + " end"), (3, text + " end"), (9, "other words"), (None, text), (8, None)]

@@ -260,7 +260,7 @@ def similar_documents(
     another one. Other columns are ignored.
     """
     stages = Stages(docs.sparkSession, "similar")
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def measure(batch):
         hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
@@ -270,13 +270,17 @@ def similar_documents(
         ]
         return {
             "doc_id": batch.column("doc_id"),
+            "text_key": batch.column("text_key"),
             "n_shingles": [len(s) for s in sets],
             "set_id": [fingerprint(s) if len(s) else None for s in sets],
         }
 
-    members = stages.keep(map_batches(docs, measure, "doc_id long, n_shingles long, set_id long"))
+    members = stages.keep(
+        map_batches(docs, measure, "doc_id long, text_key long, n_shingles long, set_id long")
+    )
     sets = members.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"),
+        F.min("text_key").alias("text_key"),
         F.count("*").alias("copies"),
         F.max("n_shingles").alias("n_shingles"),
     )
@@ -290,8 +294,12 @@ def similar_documents(
     placed = (
         clustered.join(blocks, "component")
         .withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks"))
-        .select("doc_id", "set_id", "copies", "component", "own", "blocks")
+        .select("doc_id", "text_key", "set_id", "copies", "component", "own", "blocks")
     )
+    # Texts that only rows without a doc_id hold are fetched by their hash.
+    unnamed = docs.where("doc_id IS NULL").select("text_key", "text").dropDuplicates(["text_key"])
+    named_texts = docs.select("doc_id", "text").join(placed.hint("shuffle_hash"), "doc_id")
+    unnamed_texts = unnamed.join(placed.where("doc_id IS NULL"), "text_key")
 
     def place(batch):
         hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
@@ -307,7 +315,7 @@ def similar_documents(
         }
 
     texts = map_batches(
-        docs.join(placed.hint("shuffle_hash"), "doc_id"),
+        named_texts.unionByName(unnamed_texts.select(*named_texts.columns)),
         place,
         "set_id long, copies long, component long, own long, blocks long, shingles binary",
     )
