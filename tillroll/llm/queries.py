@@ -2,8 +2,8 @@
 operator of this package over the whole table.
 
 ``documents`` has doc_id, text, lang, source and n_chars; ``labels`` marks the
-quality and toxicity of some documents; ``benchmark`` has evaluation texts and
-``conversations`` chat turns.
+quality and toxicity of some documents; ``benchmark`` has evaluation texts,
+``conversations`` chat turns and ``embeddings`` vectors with their vec_id.
 """
 
 from __future__ import annotations
@@ -14,16 +14,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.decontamination import benchmark_overlaps
+from tillroll.llm.fill_in_middle import fill_in_middle, original_text
 from tillroll.llm.labels import held_out
 from tillroll.llm.outliers import judge_quality
 from tillroll.llm.packing import pack_documents
 from tillroll.llm.passages import remove_repeated_passages
 from tillroll.llm.personal_data import find_spans, fit_spans
 from tillroll.llm.quality_network import fit_quality, score_quality
+from tillroll.llm.repeated_lines import drop_frequent_lines
 from tillroll.llm.similarity import similar_documents
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokens import tokenizer_file
 from tillroll.llm.toxicity import fit_toxicity, score_toxicity
+from tillroll.llm.whitening import fit_whitening, usable_vectors, whiten
 from tillroll.session import work_dir
 from tillroll.sources.tables import read_table
 
@@ -111,3 +114,54 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(_listed("fixed").cast("binary"), 256).alias("base_sha256"),
         _listed("spans").alias("spans"),
     )
+
+
+def _digest(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
+def fill_in_middle_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle example cut between lines, and digests
+    of the example and of the text restored from it."""
+    made = fill_in_middle(read_table(spark, data_dir, "documents"), seed=7)
+    return made.select(
+        "doc_id",
+        F.col("units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _digest(F.col("text")).alias("output_sha256"),
+        _digest(original_text()).alias("restored_sha256"),
+    )
+
+
+def documents_without_frequent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines that five or more documents share."""
+    cleaned = drop_frequent_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "n_lines", "n_dropped", _digest(F.col("text")).alias("kept_sha256"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the four strongest components, a row for each."""
+    usable = usable_vectors(read_table(spark, data_dir, "embeddings"), "embedding")
+    fitted = fit_whitening(usable)
+    if fitted is None:
+        return spark.createDataFrame([], WHITENED)
+    shares = F.array(*[F.lit(float(share)) for share in fitted.explained])
+    return whiten(usable, fitted).select(
+        "vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")
+    ).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(fitted.rows).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("place")).alias("explained"),
+        F.lit(fitted.identity_error).alias("identity_error"),
+    )
+
+
+WHITENED = (
+    "vec_id long, component int, n long, deviation long, whitened double, explained double, "
+    "identity_error double"
+)
