@@ -72,7 +72,7 @@ def test_current_state_merge_is_idempotent_and_keeps_newer(spark, scratch):
     import datetime as dt
 
     from tests.rows import records
-    from tillroll.operators.current import merge_latest
+    from tillroll.operators.current import merge_latest, read_current
 
     t0 = dt.datetime(2024, 1, 1)
     first = records(spark, [
@@ -89,7 +89,7 @@ def test_current_state_merge_is_idempotent_and_keeps_newer(spark, scratch):
     ])
     v2 = merge_latest(spark, later, table)
     assert v2 != v1
-    got = {r.sale_id: r.total_amount for r in spark.read.parquet(v2).collect()}
+    got = {r.sale_id: r.total_amount for r in read_current(spark, table).collect()}
     assert got == {"a": 5.0, "b": 2.0, "c": 3.0}
     assert merge_latest(spark, later, table) == v2
 

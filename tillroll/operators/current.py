@@ -11,10 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillroll.sources.fs import child_names, is_committed
-
-VERSION_PREFIX = "v="
+from tillroll.schema import RECORD_SCHEMA
+from tillroll.sources.parted import PART, PartedTables, id_part, values
 
 
 def latest_captures(df: DataFrame, key: str = "sale_id", clock: str = "exported_at") -> DataFrame:
@@ -46,13 +46,12 @@ def capture_duplicates(df: DataFrame, key: str = "sale_id", clock: str = "export
     )
 
 
-def current_version(spark: SparkSession, table_dir: str) -> str | None:
-    """Path of the latest committed version of a current-state table."""
-    versions = [
-        n for n in child_names(spark, table_dir)
-        if n.startswith(VERSION_PREFIX) and is_committed(spark, f"{table_dir}/{n}")
-    ]
-    return f"{table_dir}/{versions[-1]}" if versions else None
+CURRENT = "current"
+
+
+def read_current(spark: SparkSession, table_dir: str, schema: StructType = RECORD_SCHEMA) -> DataFrame:
+    """The current-state table at ``table_dir``: one row per document."""
+    return PartedTables(spark, table_dir).read(CURRENT, schema)
 
 
 def merge_latest(
@@ -61,30 +60,27 @@ def merge_latest(
     table_dir: str,
     key: str = "sale_id",
     clock: str = "exported_at",
-) -> str:
+) -> str | None:
     """Upsert captures into the current-state table at ``table_dir``.
 
-    A capture replaces the held row only when it is newer; new keys are
-    inserted. Each merge that changes something commits a new version folder
-    (``v=000001``, ...) with Spark's commit protocol, and readers take the
-    latest committed one, so a failed merge leaves the previous version in
-    place. A rerun with the same captures finds nothing newer and writes
-    nothing.
+    A capture replaces the held row only when it is newer; new keys are inserted.
+    Only the parts of the table that hold a changed document are rewritten, and all
+    of a merge is committed at once (see :mod:`tillroll.sources.parted`). Captures
+    that the table already has change nothing. Returns the latest commit.
     """
-    held_path = current_version(spark, table_dir)
-    incoming = latest_captures(captures, key, clock)
-    if held_path is None:
-        merged = incoming
-        number = 1
-    else:
-        held = spark.read.parquet(held_path)
-        newer = incoming.join(
-            held.select(key, F.col(clock).alias("_held")), key, "left"
-        ).where(F.col("_held").isNull() | (F.col(clock) > F.col("_held")))
-        if newer.isEmpty():
-            return held_path
-        merged = latest_captures(held.unionByName(incoming), key, clock)
-        number = int(held_path.rsplit(VERSION_PREFIX, 1)[1]) + 1
-    target = f"{table_dir}/{VERSION_PREFIX}{number:06d}"
-    merged.write.mode("overwrite").parquet(target)
-    return target
+    tables = PartedTables(spark, table_dir)
+    incoming = captures.withColumn(PART, id_part(key))
+    held_parts = tables.parts(CURRENT)
+    if held_parts:
+        held = tables.read(CURRENT, captures.schema, values(incoming)).select(
+            key, F.col(clock).alias("_held")
+        )
+        newest = incoming.groupBy(PART, key).agg(F.max(clock).alias("_new"))
+        newer = F.col("_held").isNull() | (F.col("_new") > F.col("_held"))
+        touched = values(newest.join(held, key, "left").where(newer))
+        if not touched:
+            return tables.commits()[-1]
+        before = tables.read(CURRENT, captures.schema, touched).withColumn(PART, id_part(key))
+        incoming = incoming.where(F.col(PART).isin(touched)).unionByName(before)
+    new = tables.write(CURRENT, latest_captures(incoming, key, clock))
+    return tables.commit({CURRENT: (new, [])}) if new else None

@@ -14,8 +14,8 @@ def current_sales(spark: SparkSession, data_dir: str, table_dir: str | None = No
     ``table_dir`` and return the table. Merging the same captures again
     changes nothing (see :func:`tillroll.operators.current.merge_latest`)."""
     table_dir = table_dir or work_dir(spark, "current_sales")
-    version = C.merge_latest(spark, sale_records(spark, data_dir), table_dir)
-    return spark.read.parquet(version)
+    C.merge_latest(spark, sale_records(spark, data_dir), table_dir)
+    return C.read_current(spark, table_dir)
 
 
 def capture_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """Streaming views kept up to date from the stream of captured sale records.
 
-All three use Structured Streaming with a checkpoint, so a stopped query
-resumes from its last committed batch without loss or double counting. Each
-writes, per trigger, only the rows that changed into a changelog folder named
-by batch id (a replayed batch overwrites its own folder), and a reader folds
-the changelog into the current view. Work per trigger is therefore in
-proportion to the new captures, not to the history.
+All use Structured Streaming with a checkpoint, so a stopped query resumes
+from its last committed batch without loss or double counting. The totals and the
+daily revenue write, per trigger, only the rows that changed into a changelog
+folder named by batch id (a replayed batch overwrites its own folder), and a
+reader folds the changelog into the current view. Work per trigger is therefore
+in proportion to the new captures, not to the history.
 
 * Category totals: a streaming aggregation per category in update mode; the
   state is one row per category.
-* Current sales: a streaming aggregation per sale_id keeping ``max_by`` of the
-  row by capture time, so an older capture never replaces a newer one in
-  whatever order batches arrive.
+* Current sales: each batch is merged into the current-state table, where an older
+  capture never replaces a newer one, in whatever order batches arrive and
+  however often one is replayed. There is no streaming state.
 * Daily revenue: valid dated sales split into on-time and late rows. A row is
   late when it was captured at or after 00:00 of the eighth day after its
   sale day. On-time rows are summed per day by an event-time aggregation
@@ -24,6 +24,8 @@ proportion to the new captures, not to the history.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,7 +33,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import sale_day
 from tillroll.functions.money import clean_amount, is_valid_sale, units_to_money, units_total
-from tillroll.schema import RECORD_COLUMNS, RECORD_SCHEMA
+from tillroll.operators.current import merge_latest, read_current
+from tillroll.schema import RECORD_SCHEMA
 from tillroll.sources.fs import child_names
 from tillroll.sources.tables import parquet_stream
 
@@ -40,9 +43,6 @@ LATE_AFTER_DAYS = 8
 
 # Changelog row schemas, for reading before the first batch.
 _TOTALS = "category string, sale_count long, revenue_units decimal(38,0), amounts long"
-_CURRENT = "sale_id string, row struct<" + ", ".join(
-    f"{f.name}: {f.dataType.simpleString()}" for f in RECORD_SCHEMA.fields[1:]
-) + ">"
 _ON_TIME = "day_start timestamp, sale_count long, revenue_units decimal(38,0)"
 _LATE = "sale_day date, late_count long, early_count long, early_units decimal(38,0)"
 
@@ -63,12 +63,10 @@ def _changelog_writer(target: str):
     return write
 
 
-def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool,
-           interval: str) -> StreamingQuery:
+def _start_batches(df: DataFrame, apply: Callable[[DataFrame, int], None], checkpoint: str,
+                   available_now: bool, interval: str, mode: str = "append") -> StreamingQuery:
     writer = (
-        df.writeStream.outputMode(mode)
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(_changelog_writer(target))
+        df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint).foreachBatch(apply)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime=interval
@@ -76,6 +74,11 @@ def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now
     return writer.start()
 
 
+def _start(df: DataFrame, mode: str, target: str, checkpoint: str, available_now: bool,
+           interval: str) -> StreamingQuery:
+    return _start_batches(df, _changelog_writer(target), checkpoint, available_now, interval, mode)
+
+
 def _changelog(spark: SparkSession, target: str, schema: str) -> DataFrame:
     """Every changelog row with the batch that wrote it; empty (with
     ``schema`` plus the batch) before the first batch has been written."""
@@ -119,25 +122,20 @@ def read_category_totals(spark: SparkSession, target: str) -> DataFrame:
 # Current sales.
 
 
-def current_sales_stream(captures: DataFrame) -> DataFrame:
-    """Streaming latest capture per sale_id, kept as ``max_by`` over capture time."""
-    others = [c for c in captures.columns if c != "sale_id"]
-    return captures.groupBy("sale_id").agg(
-        F.max_by(F.struct(*others), F.col("exported_at")).alias("row")
-    )
-
-
 def start_current_sales(captures: DataFrame, target: str, checkpoint: str,
                         available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
-    """Start the current sales stream (update mode, changelog per batch)."""
-    return _start(current_sales_stream(captures), "update", target, checkpoint, available_now, interval)
+    """Start the stream that merges each batch of captures into the current-state
+    table at ``target``."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_latest(batch.sparkSession, batch, target)
+
+    return _start_batches(captures, merge, checkpoint, available_now, interval)
 
 
 def read_current_sales(spark: SparkSession, target: str) -> DataFrame:
     """The current-state table: the latest capture of each sale_id."""
-    changes = _changelog(spark, target, _CURRENT)
-    latest = changes.groupBy("sale_id").agg(F.max_by(F.col("row"), F.col("row.exported_at")).alias("row"))
-    return latest.select("sale_id", *[F.col(f"row.{c}").alias(c) for c in RECORD_COLUMNS[1:]])
+    return read_current(spark, target)
 
 
 # Daily revenue with late captures counted apart.
@@ -200,14 +198,9 @@ def start_daily_revenue(captures: DataFrame, target: str, checkpoint: str,
     """Start the on-time query and that of sales counted apart; both keep their own checkpoint."""
     on_time = _start(on_time_stream(captures), "update", f"{target}/on_time",
                      f"{checkpoint}/on_time", available_now, interval)
-    writer = (
-        apart_stream(captures).writeStream.option("checkpointLocation", f"{checkpoint}/late")
-        .foreachBatch(_apart_writer(f"{target}/late"))
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
-        processingTime=interval
-    )
-    return [on_time, writer.start()]
+    apart = _start_batches(apart_stream(captures), _apart_writer(f"{target}/late"),
+                           f"{checkpoint}/late", available_now, interval)
+    return [on_time, apart]
 
 
 def read_daily_revenue(spark: SparkSession, target: str) -> DataFrame:
