@@ -30,10 +30,11 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
         live,
         records,
         reports,
+        staging,
     )
 
     found = {}
-    for module in (reports, catalog, explore, records, ingest, exports, analysis, live, insights):
+    for module in (reports, catalog, explore, records, staging, ingest, exports, analysis, live, insights):
         for name in dir(module):
             job = getattr(module, name)
             if name.startswith("_") or not callable(job) or name.isupper():

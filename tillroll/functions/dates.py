@@ -24,6 +24,14 @@ def sale_day(c: str | Column = "sale_date") -> Column:
     return F.when(shape, F.try_to_date(F.substring(col, 1, 10), DAY_FORMAT))
 
 
+def stated_day(c: str | Column = "sale_date") -> Column:
+    """The calendar day that a sale date states: as :func:`sale_day` reads it, or
+    written dd/mm/yyyy; otherwise null."""
+    col = F.col(c) if isinstance(c, str) else c
+    other = F.when(F.length(col) == 10, F.try_to_date(col, "dd/MM/yyyy"))
+    return F.coalesce(sale_day(col), other)
+
+
 def calendar_parts(day: str | Column) -> list[Column]:
     """Year, month and weekday (1 = Sunday ... 7 = Saturday) of a day."""
     d = F.col(day) if isinstance(day, str) else day

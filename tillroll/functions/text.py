@@ -16,3 +16,15 @@ def csv_safe_text(c: Column) -> Column:
 def tsv_safe_text(c: Column) -> Column:
     """Text for a tab-separated report: tabs, CR and LF become spaces."""
     return F.translate(c.cast("string"), "\t\r\n", "   ")
+
+
+def bare_text(c: str | Column) -> Column:
+    """The text without outer spaces, tabs and line breaks; null when nothing is left."""
+    col = F.col(c) if isinstance(c, str) else c
+    return F.nullif(F.btrim(col, F.lit(" \t\r\n")), F.lit(""))
+
+
+def label(c: str | Column) -> Column:
+    """A label that compares equal however it was typed: bare text in lower case, with
+    'unknown' as null."""
+    return F.nullif(F.lower(bare_text(c)), F.lit("unknown"))

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import sale_day
 from tillroll.functions.money import clean_amount, is_valid_sale, units_to_money, units_total
+from tillroll.operators.cube import apply_captures
 from tillroll.operators.current import merge_latest, read_current
 from tillroll.schema import RECORD_SCHEMA
 from tillroll.sources.fs import child_names
@@ -138,6 +139,17 @@ def read_current_sales(spark: SparkSession, target: str) -> DataFrame:
     return read_current(spark, target)
 
 
+def start_sales_cube(captures: DataFrame, target: str, checkpoint: str,
+                     available_now: bool = False, interval: str = "60 seconds") -> StreamingQuery:
+    """Start the stream that applies each batch of captures to the monthly cube at
+    ``target``."""
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        apply_captures(batch.sparkSession, batch, target)
+
+    return _start_batches(captures, apply, checkpoint, available_now, interval)
+
+
 # Daily revenue with late captures counted apart.
 
 
