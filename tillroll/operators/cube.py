@@ -10,13 +10,15 @@ nothing to change.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import MONEY_TYPE, money_units, units_to_money
 from tillroll.operators.conformed import NEEDED, conform, sale_month
 from tillroll.operators.current import latest_captures
-from tillroll.session import work_dir
+from tillroll.sources.fs import staged
 from tillroll.sources.parted import PART, PartedTables, id_part, values
 
 SALES = "sale_id string, sale_month date, region string, category string, user_id string, total_amount double"
@@ -68,18 +70,21 @@ def apply_captures(spark: SparkSession, captures: DataFrame, table_dir: str) ->
         "sale_id", F.col("exported_at").alias("held_at"), F.col("sale_month").alias("old_month")
     )
     newer = F.col("held_at").isNull() | (F.col("exported_at") > F.col("held_at"))
-    staged = work_dir(spark, "cube-changes")
-    incoming.join(held, "sale_id", "left").where(newer).write.parquet(staged)
-    changes = spark.read.parquet(staged)
+    found = incoming.join(held, "sale_id", "left").where(newer)
+    with staged(found, f"{tables.folder}/staged/{uuid.uuid4().hex}") as changes:
+        return _apply(tables, changes)
+
+
+def _apply(tables: PartedTables, changes: DataFrame) -> str | None:
+    """Commit the three tables with ``changes``, the new state of sales and their old month."""
     touched_ids = values(changes)
     if not touched_ids:
-        done = tables.commits()
-        return done[-1] if done else None
+        return (tables.commits() or [None])[-1]
     both = changes.select(F.explode(F.array("old_month", "new_month")).alias("sale_month"))
     months = values(both.select(_month_part().alias(PART)))
-
     ids = changes.select("sale_id")
     new = changes.withColumn("sale_month", F.col("new_month"))
+
     places = tables.read("places", PLACES, touched_ids).join(ids, "sale_id", "left_anti")
     places = places.unionByName(new.select("sale_id", "exported_at", "sale_month"))
     new_places = tables.write("places", places.withColumn(PART, id_part()))

@@ -13,9 +13,9 @@ from tillroll.streaming import export as E
 def incremental_export(
     spark: SparkSession, data_dir: str, raw_zone: str | None = None, limit: int | None = None
 ) -> DataFrame:
-    """Export the dumped collection cycle by cycle until a cycle finds nothing
-    new, then return the raw zone read back. Each cycle appends one export;
-    the final, empty cycle shows that a rerun writes nothing."""
+    """Export the dumped collection, ``limit`` documents per cycle or all in one, then
+    return the raw zone read back. Each cycle adds one export, and a rerun over the
+    same zone adds none."""
     raw_zone = raw_zone or f"{work_dir(spark, 'export')}/raw"
     E.export_until_done(spark, doc_dumps(spark, data_dir), raw_zone, limit)
     return E.read_exports(spark, raw_zone)
