@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillroll.operators.reconcile import audit_exports
 from tillroll.plans.ingest import INGEST_TO_PARQUET_SQL
 from tillroll.session import cluster_cores, state_partitions, work_dir
+from tillroll.sources.parted import values
 from tillroll.sources.tables import doc_dumps, stream_path
 from tillroll.streaming import export as E
 
@@ -41,6 +44,36 @@ def continuous_export(
     return E.read_exports(spark, raw_zone)
 
 
+def audit_raw_zone(spark: SparkSession, data_dir: str, raw_zone: str) -> DataFrame:
+    """Audit a raw zone that the dumped collection was exported to, a row for each export;
+    documents that were never exported are in a row without one."""
+    return audit_exports(spark, raw_zone, E.exported_documents(spark, doc_dumps(spark, data_dir), raw_zone))
+
+
+def export_audit(spark: SparkSession, data_dir: str, raw_zone: str | None = None) -> DataFrame:
+    """Export the dumped collection to a new raw zone, one cycle per dump file, and audit
+    what was written: a row for each dump file, whose figures show that nothing was lost,
+    repeated, broken or altered."""
+    raw_zone = raw_zone or f"{work_dir(spark, 'audited_export')}/raw"
+    dumps = doc_dumps(spark, data_dir)
+    exports = []
+    for file in values(dumps, "dump_file"):
+        target = E.export_cycle(spark, dumps.where(F.col("dump_file") == file), raw_zone)
+        exports.append((file, target and target.rsplit("/", 1)[1]))
+    of_file = spark.createDataFrame(exports, "dump_file string, export string")
+    # Which export a document belongs to follows from its file, not from the exporter's index.
+    documents = E.exported_documents(spark, dumps, raw_zone).drop("export").join(of_file, "dump_file")
+    rows = dumps.groupBy("dump_file").agg(F.count(F.lit(1)).alias("rows")).join(of_file, "dump_file")
+    audited = audit_exports(spark, raw_zone, documents).withColumnRenamed("documents", "new_documents")
+    counts = ["new_documents", "records", "malformed", "missing", "repeated", "altered"]
+    return rows.join(audited, "export", "left").select(
+        "dump_file",
+        F.col("rows").alias("documents"),
+        *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("revenue", F.lit(0.0)).alias("revenue"),
+    )
+
+
 # Reference SQL (DuckDB): the normalised documents with the export's text rules.
 _TEXT = ["sale_id", "user_id", "product_id", "product_name", "sale_date", "category", "store_id",
          "payment_method", "region", "customer_gender", "created_at", "updated_at"]
@@ -57,3 +90,12 @@ INCREMENTAL_EXPORT_SQL = (
     ) + " FROM (" + INGEST_TO_PARQUET_SQL + ")"
 )
 CONTINUOUS_EXPORT_SQL = INCREMENTAL_EXPORT_SQL
+# Reference SQL (DuckDB): the figures of a sound zone.
+EXPORT_AUDIT_SQL = (
+    "WITH n AS (" + INGEST_TO_PARQUET_SQL.replace("SELECT ", "SELECT dump_file, ", 1) + "), "
+    "g AS (SELECT dump_file, count(*) AS k, "
+    "CAST(sum(CAST(total_amount AS DECIMAL(18,4))) AS DOUBLE) AS revenue FROM n GROUP BY dump_file) "
+    "SELECT dump_file, count(*) AS documents, COALESCE(any_value(k), 0) AS new_documents, "
+    "COALESCE(any_value(k), 0) AS records, 0 AS malformed, 0 AS missing, 0 AS repeated, 0 AS altered, "
+    "COALESCE(any_value(revenue), 0) AS revenue FROM doc_dumps LEFT JOIN g USING (dump_file) GROUP BY dump_file"
+)
