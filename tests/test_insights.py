@@ -17,7 +17,9 @@ from tillroll.operators import basket as B
 from tillroll.operators import customers as C
 from tillroll.operators import forecast as FC
 from tillroll.operators import patterns as PT
+from tillroll.operators import products as P
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.recommend import recommend_products
 from tillroll.sources.tables import sale_records
 
 
@@ -187,3 +189,60 @@ def test_capture_latency_matches_brute_force(spark):
         assert row.late_captures == sum(h >= 7 * 24 for h in timed)
         for p, value in ((50, row.median_hours), (90, row.p90_hours), (99, row.p99_hours)):
             assert value == pytest.approx(np.percentile(timed, p))
+
+
+def test_catalog_takes_the_usual_spelling(spark):
+    sale = lambda name, price=1.0, category="Toys", amount=1.0: {
+        "product_id": "P1", "product_name": name, "unit_price": price, "category": category, "total_amount": amount,
+    }
+    decomposed = "Cafe\u0301"
+    rows = [
+        sale(decomposed), sale(" Café\n", 2.0, " toys"), sale("Mug", 2.0, "HOME"), sale("Mug", 1.0, "home"),
+        sale("", math.nan, "Unknown", -1.0), sale(None, None, None, None),
+        {"product_id": "P2", "product_name": " ", "unit_price": 0.0}, {"product_id": None, "product_name": "x"},
+    ]
+    found = {tuple(r) for r in P.product_catalog(records(spark, rows)).collect()}
+    assert found == {("P1", "Café", "home", 1.0, 4, 4, 4.0), ("P2", None, None, None, 1, 0, 0.0)}
+
+
+def test_suspect_amounts_at_the_limits(spark):
+    amounts = [10.0, 10.0, 10.0, 100.0, 1.0, 99.0, 1.01]
+    rows = [{"product_id": "P1", "quantity": 2, "total_amount": 2 * a} for a in amounts]
+    rows += [{"product_id": "P2", "quantity": 1, "total_amount": a} for a in (1.0, 1.0, 1.0, 500.0)]
+    found = P.suspect_amounts(records(spark, rows)).collect()
+    assert sorted((r.unit_amount, r.usual_amount, r.ratio) for r in found) == [(1.0, 10.0, 0.1), (100.0, 10.0, 10.0)]
+
+
+@pytest.mark.parametrize("per_partition", [250_000, 20])
+def test_recommendations_match_brute_force(spark, monkeypatch, per_partition):
+    monkeypatch.setattr(B, "ITEMS_PER_PARTITION", per_partition)
+    rows = baskets_rows(3)
+    baskets = {}
+    for r in rows:
+        if r["user_id"] and r["total_amount"] > 0:
+            baskets.setdefault(r["user_id"], set()).add(r["product_id"])
+    holders = Counter(p for b in baskets.values() for p in b)
+    both = Counter(pair for b in baskets.values() for pair in itertools.permutations(b, 2))
+    near = {}
+    for (a, b), n in both.items():
+        near.setdefault(a, []).append((-math.floor(1e6 * n / math.sqrt(holders[a] * holders[b]) + 0.5), b))
+    expected = {}
+    for user, basket in baskets.items():
+        scores = Counter()
+        for a in basket:
+            scores.update({b: -s for s, b in sorted(near.get(a, []))[:7] if b not in basket})
+        best = sorted((-s, p) for p, s in scores.items())[:4]
+        expected |= {(user, i + 1): (p, -s) for i, (s, p) in enumerate(best)}
+    items = B.basket_items(records(spark, rows, 5))
+    found = recommend_products(items, keep=4, neighbours=7).collect()
+    assert {(r.user_id, r.position): (r.product_id, r.score) for r in found} == expected
+    assert len(found) == len(expected)
+
+
+def test_cohorts_follow_customers(spark):
+    days = {"U1": ["2023-11-05", "2023-11-30", "2024-02-01"], "U2": ["2023-11-07"], "U3": ["2024-02-03", "bad"]}
+    rows = [{"user_id": u, "sale_date": d, "total_amount": 1.5} for u, own in days.items() for d in own]
+    found = {(str(r[0]), *r[1:]) for r in C.customer_cohorts(records(spark, rows)).collect()}
+    assert found == {
+        ("2023-11-01", 0, 2, 2, 1.0, 4.5), ("2023-11-01", 3, 2, 1, 0.5, 1.5), ("2024-02-01", 0, 1, 1, 1.0, 1.5),
+    }

@@ -28,14 +28,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll.operators.filters import valid_sales
-from tillroll.session import cluster_cores, shared_root
+from tillroll.session import shared_root
 from tillroll.tasks import cooccurrence_counts
 
 MIN_BASKETS = 20
 # Products per block: a block-square matrix of float64 counts is 32 MiB.
 BLOCK_PRODUCTS = 2048
-# Target items per partition of the pair count.
-ITEMS_PER_PARTITION = 2_000_000
+# Items per partition of the pair count.
+ITEMS_PER_PARTITION = 250_000
 
 _PAIR_SCHEMA = T.StructType(
     [
@@ -56,30 +56,19 @@ def basket_items(df: DataFrame) -> DataFrame:
     )
 
 
-def product_pairs(
-    df: DataFrame, min_baskets: int = MIN_BASKETS, block_products: int = BLOCK_PRODUCTS
+def pair_counts(
+    items: DataFrame, min_baskets: int = 1, block_products: int = BLOCK_PRODUCTS
 ) -> DataFrame:
-    """Co-purchase statistics of frequent product pairs."""
-    spark = df.sparkSession
-    shared_root(spark)
-    items = basket_items(df).checkpoint(eager=True)
-    holders = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    frequent = holders.where(F.col("n") >= min_baskets)
-    stats = items.agg(
-        F.count_distinct("user_id").alias("baskets"), F.count(F.lit(1)).alias("items")
-    ).first()
-    n_frequent = frequent.count()
-    baskets, n_items = stats["baskets"], stats["items"]
-    if n_frequent < 2:
-        return spark.createDataFrame([], _RESULT_SCHEMA)
-
+    """How many baskets hold both products of each pair (product_a before product_b), for
+    pairs that ``min_baskets`` do. ``items`` are distinct (user_id, product_id), read
+    from files or a checkpoint, since several steps need them."""
+    frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
+    n_frequent, n_items = frequent.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
     blocks = max(1, -(-n_frequent // block_products))
-    # Enough customer slices to keep every core busy, more when the items
-    # would make a slice larger than its target.
-    slices = max(cluster_cores(spark) or 1, -(-n_items * blocks // ITEMS_PER_PARTITION))
-    kept = items.join(frequent.select("product_id"), "product_id", "left_semi").withColumn(
-        "block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int")
-    )
+    # Customers are dealt into slices of about equal size, whatever the cluster.
+    slices = max(1, -(-n_items * blocks // ITEMS_PER_PARTITION))
+    kept = items if min_baskets <= 1 else items.join(frequent.select("product_id"), "product_id", "left_semi")
+    kept = kept.withColumn("block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int"))
     # Each item goes to every block pair its block is part of.
     other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
     spread = kept.select("user_id", "product_id", "block", other).select(
@@ -95,11 +84,23 @@ def product_pairs(
     partial = spread.repartition(slices * blocks, "block_a", "block_b", "user_id").mapInPandas(
         cooccurrence_counts, _PAIR_SCHEMA
     )
-    pairs = (
+    return (
         partial.groupBy("product_a", "product_b")
         .agg(F.sum("pair_customers").alias("pair_customers"))
         .where(F.col("pair_customers") >= min_baskets)
     )
+
+
+def product_pairs(
+    df: DataFrame, min_baskets: int = MIN_BASKETS, block_products: int = BLOCK_PRODUCTS
+) -> DataFrame:
+    """Co-purchase statistics of frequent product pairs."""
+    shared_root(df.sparkSession)
+    items = basket_items(df).checkpoint(eager=True)
+    holders = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+    frequent = holders.where(F.col("n") >= min_baskets)
+    baskets = items.agg(F.count_distinct("user_id")).first()[0]
+    pairs = pair_counts(items, min_baskets, block_products)
     na = frequent.select(F.col("product_id").alias("product_a"), F.col("n").alias("n_a"))
     nb = frequent.select(F.col("product_id").alias("product_b"), F.col("n").alias("n_b"))
     n = F.lit(float(baskets))
@@ -116,14 +117,3 @@ def product_pairs(
             (F.col("pair_customers") * n / (F.col("n_a") * F.col("n_b"))).alias("lift"),
         )
     )
-
-
-_RESULT_SCHEMA = T.StructType(
-    _PAIR_SCHEMA.fields
-    + [
-        T.StructField("support", T.DoubleType()),
-        T.StructField("confidence_ab", T.DoubleType()),
-        T.StructField("confidence_ba", T.DoubleType()),
-        T.StructField("lift", T.DoubleType()),
-    ]
-)

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_day
-from tillroll.functions.money import money_sum
+from tillroll.functions.money import MONEY_TYPE, money_sum, money_units, units_to_money
 from tillroll.operators.filters import valid_sales
 
 # Quantile cut points of the 1-5 scores, and the accuracy of their sketch.
@@ -28,22 +28,23 @@ SEGMENT_RULES: list[tuple[str, Callable[[Column, Column], Column]]] = [
 ]
 
 
+def dated_valid(df: DataFrame) -> DataFrame:
+    """Valid sales with a customer and a readable ``day``."""
+    known = valid_sales(df).where(F.col("user_id").isNotNull())
+    return known.withColumn("day", sale_day("sale_date")).where(F.col("day").isNotNull())
+
+
 def customer_rfm(df: DataFrame) -> DataFrame:
     """Per customer, over valid dated sales with a customer: latest day, days
     since it (against the latest day of all those sales), number of sales and
     exact spend. The reference day is a scalar subquery, computed once."""
-    dated = (
-        valid_sales(df)
-        .where(F.col("user_id").isNotNull())
-        .withColumn("_day", sale_day("sale_date"))
-        .where(F.col("_day").isNotNull())
-    )
+    dated = dated_valid(df)
     per_user = dated.groupBy("user_id").agg(
-        F.max("_day").alias("last_sale_date"),
+        F.max("day").alias("last_sale_date"),
         F.count(F.lit(1)).alias("frequency"),
         money_sum("total_amount").alias("monetary"),
     )
-    reference = dated.select(F.max("_day")).scalar()
+    reference = dated.select(F.max("day")).scalar()
     return per_user.select(
         "user_id",
         "last_sale_date",
@@ -87,3 +88,31 @@ def customer_segments(rfm: DataFrame) -> DataFrame:
     for name, rule in SEGMENT_RULES:
         segment = F.when(rule(r, fm), name) if segment is None else segment.when(rule(r, fm), name)
     return scored.withColumn("segment", segment)
+
+
+def customer_cohorts(sales: DataFrame) -> DataFrame:
+    """Customers by the month of their first valid dated sale, followed through later
+    months: how many of them bought again, and their revenue. Months in which none did have
+    no row. Sales are added up per customer and month first."""
+    month = F.trunc("day", "month")
+    units = F.sum(money_units("total_amount").cast(MONEY_TYPE))
+    monthly = (
+        dated_valid(sales)
+        .groupBy("user_id", month.alias("month"))
+        .agg(units.alias("units"))
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("user_id")))
+    )
+    months = monthly.groupBy("cohort_month", "month").agg(
+        F.count(F.lit(1)).alias("active_customers"), F.sum("units").cast(MONEY_TYPE).alias("units")
+    )
+    # All customers of a cohort are active in its first month.
+    size = F.max(F.when(F.col("month") == F.col("cohort_month"), F.col("active_customers")))
+    sized = months.withColumn("cohort_size", size.over(Window.partitionBy("cohort_month")))
+    return sized.select(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("month_number"),
+        "cohort_size",
+        "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+        units_to_money(F.col("units")).alias("revenue"),
+    )

@@ -17,10 +17,11 @@ SALE_DAY = (
     "CASE WHEN regexp_matches(sale_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}([T ].*)?$', 's') "
     "THEN TRY_CAST(substr(sale_date, 1, 10) AS DATE) END"
 )
-# The latest capture of each sale, cleaned, with its problems.
 _BARE = "nullif(trim({0}, ' ' || chr(9) || chr(10) || chr(13)), '')"
 _LABEL = f"nullif(lower({_BARE}), 'unknown')"
-_LATEST = "SELECT DISTINCT ON (sale_id) * FROM sale_records ORDER BY sale_id, exported_at DESC"
+# The latest capture of each sale.
+LATEST = "SELECT DISTINCT ON (sale_id) * FROM sale_records ORDER BY sale_id, exported_at DESC"
+# The same, cleaned, with the problems of each.
 _DAY = (
     f"COALESCE({SALE_DAY}, CASE WHEN regexp_matches(sale_date, '^[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}$') "
     "THEN TRY_CAST(substr(sale_date, 7, 4) || '-' || substr(sale_date, 4, 2) || '-' || "
@@ -34,7 +35,7 @@ CONFORMED = (
     + ", ".join(f"{_LABEL.format(c)} AS {c}" for c in ("category", "region", "payment_method"))
     + f", CASE WHEN lower({_BARE.format('customer_gender')}) IN ('f', 'female') THEN 'F' "
     f"WHEN lower({_BARE.format('customer_gender')}) IN ('m', 'male') THEN 'M' END AS gender, "
-    f"quantity, {AMOUNT} AS total_amount, exported_at FROM ({_LATEST}))"
+    f"quantity, {AMOUNT} AS total_amount, exported_at FROM ({LATEST}))"
 )
 
 

@@ -8,6 +8,7 @@ so executors run them without having this package installed.
 from __future__ import annotations
 
 import sys
+import unicodedata
 from collections.abc import Iterator
 
 import pandas as pd
@@ -15,6 +16,12 @@ from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+
+def composed_text(text: pd.Series) -> pd.Series:
+    """Text in composed Unicode form, in which an accented letter is one character."""
+    return text.map(lambda t: unicodedata.normalize("NFC", t), na_action="ignore")
+
+
 def cooccurrence_counts(
     batches: Iterator[pd.DataFrame], block_users: int = 4096
 ) -> Iterator[pd.DataFrame]:
