@@ -23,12 +23,12 @@ BUCKETS, DIMENSIONS, BITS = 256, 3, 16
 _PROJECTION = np.random.default_rng(11).normal(size=(BUCKETS, DIMENSIONS))
 
 
-def coordinates(ids: list[np.ndarray]) -> np.ndarray:
-    """Whole-number coordinates, 16 bits each, of documents given as token ids."""
-    vectors = np.zeros((len(ids), BUCKETS))
-    for vector, own in zip(vectors, ids):
-        found = mix(own.astype(np.uint64)) >> np.uint64(56)
-        vector[:] = np.sqrt(np.bincount(found.astype(np.int64), minlength=BUCKETS))
+def coordinates(ids: np.ndarray, lengths: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+    """Whole-number coordinates, 16 bits each, of documents whose token ids follow each other
+    in ``ids``. ``buckets`` has the entry of a document's vector that each id counts in."""
+    document = np.repeat(np.arange(len(lengths)) * BUCKETS, lengths)
+    counts = np.bincount(document + buckets[ids], minlength=len(lengths) * BUCKETS)
+    vectors = np.sqrt(counts.reshape(-1, BUCKETS))
     vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1)
     return ((np.tanh(vectors @ _PROJECTION / 2) + 1) / 2 * ((1 << BITS) - 1)).astype(np.int64)
 
@@ -116,18 +116,22 @@ def pack_documents(
     end id. Rows that repeat a doc_id, or have none, are packed like others.
     """
     stages = Stages(docs.sparkSession, "packing")
-    wide = word_encoder(tokenizer).tokenizer.get_vocab_size() > 1 << 16 or end_id >= 1 << 16
-    stored = "<u4" if wide else "<u2"
+    id_count = max(word_encoder(tokenizer).tokenizer.get_vocab_size(), end_id + 1)
+    stored = "<u4" if id_count > 1 << 16 else "<u2"
+    buckets = (mix(np.arange(id_count, dtype=np.uint64)) >> np.uint64(56)).astype(np.uint8)
+    end = np.array([end_id], "<u4").tobytes()
 
     def read(batch):
         texts = batch.column("text").to_pylist()
         for low in range(0, len(texts), 512):
-            coded = word_encoder(tokenizer).encode(texts[low : low + 512])
-            ids = [np.append(np.frombuffer(c, "<u4"), end_id).astype(stored) for c in coded]
+            coded = [c + end for c in word_encoder(tokenizer).encode(texts[low : low + 512])]
+            lengths = np.array([len(c) // 4 for c in coded])
+            ids = np.frombuffer(b"".join(coded), "<u4").astype(stored)
+            data, ends = ids.tobytes(), (np.cumsum(lengths) * ids.itemsize).tolist()
             yield {
                 "doc_id": batch.column("doc_id")[low : low + 512],
-                "place": hilbert_keys(coordinates(ids)),
-                "ids": [i.tobytes() for i in ids],
+                "place": hilbert_keys(coordinates(ids, lengths, buckets)),
+                "ids": [data[a:b] for a, b in zip([0, *ends], ends)],
             }
 
     coded = stages.keep(

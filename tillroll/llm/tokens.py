@@ -21,38 +21,63 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+#: ASCII characters but letters, digits and white space, for a character class.
+_MARKS = r"!-/:-@\[-`{-~"
+#: Letters below this code point stand alone in composed text.
+LATIN_END = 0x250
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that drops white space, so that ids of a
-    text are those of its words in order. Each distinct word is encoded once,
-    as long as the cache has room; results equal those for the whole text."""
+    text are those of its words in order. Each distinct word is encoded once, until
+    the cache is full and starts anew; results equal those for the whole text."""
 
     def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.cache: dict[str, bytes] = {}
-        # Whether letters are lower-cased and read apart from a mark after them.
-        probe = self.tokenizer.normalizer and self.tokenizer.normalizer.normalize_str("Abz, Cd.")
-        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(probe or "")
-        self.apart = [p for p, _ in pieces] == ["abz", ",", "cd", "."]
-
-    def _encode_words(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of ``words``. ASCII words need only the tokenizer's vocabulary
-        model, and a mark after a word adds its own ids."""
-        found, cores, rest = {}, {}, []
-        get, split = self.cache.get, self.tokenizer.model.tokenize
-        marks = dict(zip(".,", self._encode_list([".", ","])))
+        self.letters = self._letters()
+        self.plain = re.compile(f"([{''.join(map(chr, self.letters)) or ' '}]+)([{_MARKS}]*)")
+        self.runs: dict[str, bytes] = {}
+        self.marks: dict[str, bytes] = {}
+
+    def _letters(self) -> dict[int, str]:
+        """Latin letters and how the tokenizer's model gets each, if it gets a run of
+        letters as one piece and the marks after it as another; else none."""
+
+        def pieces(text: str) -> list[str]:
+            changed = self.tokenizer.normalizer.normalize_str(text) if self.tokenizer.normalizer else text
+            return [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(changed)]
+
+        seen = {c: pieces(chr(c)) for c in range(LATIN_END) if chr(c).isalpha()}
+        alone = {c: own[0] for c, own in seen.items() if len(own) == 1}
+        run = "".join(map(chr, alone))
+        whole = "".join(alone.values())
+        together = pieces(f"{run}, {run}'&. {run}") == [whole, ",", whole, "'&.", whole]
+        return alone if together else {}
+
+    def _encode_words(self, words: set[str]) -> None:
+        """Cache the ids of ``words``. Words of Latin letters need only the tokenizer's
+        vocabulary model, and marks after a word add their own ids."""
+        runs, letters, match = self.runs, self.letters, self.plain.fullmatch
+        split = self.tokenizer.model.tokenize
+        rest = []
         for word in words:
-            tail = marks.get(word[-1], b"")
-            core = word[:-1] if tail else word
-            if not self.apart or not core.isascii() or not core.isalpha():
+            parts = match(word)
+            if parts is None:
                 rest.append(word)
                 continue
-            core = core.lower()
-            ids = get(core) or cores.get(core)
+            run, marks = parts.groups()
+            run = run.translate(letters)
+            ids = runs.get(run)
             if ids is None:
-                ids = cores[core] = array("I", [t.id for t in split(core)]).tobytes()
-            found[word] = ids + tail
-        return cores | found | dict(zip(rest, self._encode_list(rest)))
+                ids = runs[run] = array("I", [t.id for t in split(run)]).tobytes()
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._encode_list([marks])[0]
+                ids += self.marks[marks]
+            self.cache[word] = ids
+        self.cache.update(zip(rest, self._encode_list(rest)))
 
     def _encode_list(self, words: list[str]) -> list[bytes]:
         done = self.tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
@@ -66,27 +91,17 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        get = self.cache.get
-        out: list[bytes | list[bytes | None]] = []
-        holes: list[tuple[list[bytes | None], int, str]] = []
-        for text in texts:
-            if text and _WHOLE.search(text):
-                out.append(self._encode_whole(text))
-                continue
-            words = (text or "").split()
-            parts = list(map(get, words))
-            at = -1
-            for _ in range(parts.count(None)):
-                at = parts.index(None, at + 1)
-                holes.append((parts, at, words[at]))
-            out.append(parts)
-        if holes:
-            new = self._encode_words(list({word for _, _, word in holes}))
-            if len(self.cache) < CACHED_WORDS:
-                self.cache.update(new)
-            for parts, at, word in holes:
-                parts[at] = new[word]
-        return [p if isinstance(p, bytes) else b"".join(p) for p in out]
+        if len(self.cache) > CACHED_WORDS:
+            for cache in (self.cache, self.runs, self.marks):
+                cache.clear()
+        whole = [bool(text and _WHOLE.search(text)) for text in texts]
+        split = [[] if own else (text or "").split() for text, own in zip(texts, whole)]
+        self._encode_words(set().union(*split).difference(self.cache))
+        ids = self.cache.__getitem__
+        return [
+            self._encode_whole(text) if own else b"".join(map(ids, words))
+            for text, own, words in zip(texts, whole, split)
+        ]
 
 
 @lru_cache(maxsize=2)
