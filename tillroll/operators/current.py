@@ -34,16 +34,20 @@ def capture_duplicates(df: DataFrame, key: str = "sale_id", clock: str = "export
     columns but the capture time; null equals null and NaN equals NaN), and
     the first and last capture times."""
     content = F.struct(*[F.col(c) for c in df.columns if c not in (key, clock)])
-    return (
+    repeated = (
         df.groupBy(key)
         .agg(
             F.count(F.lit(1)).alias("captures"),
-            F.count_distinct(content).alias("versions"),
             F.min(clock).alias(f"first_{clock}"),
             F.max(clock).alias(f"last_{clock}"),
         )
         .where(F.col("captures") >= 2)
     )
+    # Only documents captured again are compared in full.
+    versions = df.join(repeated.select(key), key, "left_semi").groupBy(key)
+    return repeated.join(versions.agg(F.count_distinct(content).alias("versions")), key).select(
+        key, "captures", "versions", f"first_{clock}", f"last_{clock}"
+    )
 
 
 CURRENT = "current"

@@ -1,9 +1,9 @@
 """Multi-report jobs: the curated zone, the core and full analyses, the
 report chosen by name, and the dashboard's page refresh.
 
-A job that feeds several reports from one input scans and filters it once and
-persists the result for the duration of the job, since Spark does not share
-work across actions on its own.
+Where several reports need rows that take work to parse, a job parses and filters them
+once and stores them for its duration, since Spark does not share work across actions
+on its own.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +23,7 @@ from tillroll.session import work_dir
 from tillroll.sinks.files import write_concurrently, write_delimited, write_result
 from tillroll.sources.delimited import scan_raw_zone, split_records
 from tillroll.sources.documents import parse_documents
+from tillroll.sources.fs import staged
 from tillroll.sources.tables import doc_dumps, export_lines, sale_records
 from tillroll.schema import SALE_COLUMNS
 from tillroll.streaming.export import export_until_done, read_exports
@@ -34,9 +34,6 @@ CURATED_COLUMNS = [
     "payment_method", "region", "customer_age", "customer_gender", "discount_applied",
     "discount_amount",
 ]
-# Columns the full analysis reads.
-FULL_ANALYSIS_COLUMNS = ["user_id", "product_name", "quantity", "total_amount", "sale_date", "category"]
-
 # The nine reports of the curated zone and the folder each is stored in.
 CURATED_REPORTS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
     ("category_stats", R.category_stats),
@@ -62,23 +59,20 @@ def _stored_counts(spark: SparkSession, folders: dict[str, str]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def run_curated_reports(records: DataFrame, out_dir: str) -> dict[str, str]:
+def run_curated_reports(records: DataFrame, out_dir: str, values: bool = False) -> dict[str, str]:
     """Store the nine curated reports of the valid sales in ``records`` as
-    tab-separated text, each in the folder of its name, and all of them as one
-    Parquet table, ``values``. Returns the folder of each."""
-    valid = valid_sales(records).select(*CURATED_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    reports = {name: report(valid) for name, report in CURATED_REPORTS}
-    values = reduce(
-        DataFrame.unionByName,
-        [figure_values(df, name, df.columns[0]) for name, df in reports.items()],
-    )
-    writes = {name: partial(write_delimited, df, f"{out_dir}/{name}") for name, df in reports.items()}
-    try:
-        return write_concurrently(
-            writes | {"values": partial(write_result, values, f"{out_dir}/values")}
-        )
-    finally:
-        valid.unpersist()
+    tab-separated text, each in the folder of its name; with ``values`` also all of
+    them as one Parquet table of that name. Returns the folder of each."""
+    spark = records.sparkSession
+    needed = valid_sales(records).select(*CURATED_COLUMNS)
+    with staged(needed, work_dir(spark, "valid_sales")) as valid:
+        reports = {name: report(valid) for name, report in CURATED_REPORTS}
+        writes = {n: partial(write_delimited, df, f"{out_dir}/{n}") for n, df in reports.items()}
+        if values:
+            parts = [figure_values(df, name, df.columns[0]) for name, df in reports.items()]
+            table = reduce(DataFrame.unionByName, parts)
+            writes["values"] = partial(write_result, table, f"{out_dir}/values")
+        return write_concurrently(writes)
 
 
 def curated_reports(
@@ -100,7 +94,7 @@ def collection_reports(spark: SparkSession, data_dir: str, out_dir: str | None =
     out_dir = out_dir or work_dir(spark, "collection")
     raw_zone = f"{out_dir}/raw"
     export_until_done(spark, doc_dumps(spark, data_dir), raw_zone)
-    folders = run_curated_reports(read_exports(spark, raw_zone), f"{out_dir}/reports")
+    folders = run_curated_reports(read_exports(spark, raw_zone), f"{out_dir}/reports", values=True)
     return spark.read.parquet(folders["values"]).toDF("report", "group_key", "measure", "value")
 
 
@@ -134,9 +128,8 @@ def run_full_analysis(
     records: DataFrame, out_dir: str, products: int = 15, customers: int = 25
 ) -> DataFrame:
     """Global statistics and four saved reports: categories, top products, top
-    customers and calendar trends. The columns they read are persisted once
-    for all five."""
-    records = records.select(*FULL_ANALYSIS_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
+    customers and calendar trends. Each reads only the columns it needs from the files of
+    ``records``."""
     outputs = {
         "categories": R.category_detail(records),
         "top_products": R.top_products(records, products),
@@ -144,12 +137,9 @@ def run_full_analysis(
         "trends": R.calendar_trends(records),
         "global_stats": R.global_stats(records),
     }
-    try:
-        write_concurrently(
-            {name: partial(write_result, df, f"{out_dir}/{name}") for name, df in outputs.items()}
-        )
-    finally:
-        records.unpersist()
+    write_concurrently(
+        {name: partial(write_result, df, f"{out_dir}/{name}") for name, df in outputs.items()}
+    )
     return records.sparkSession.read.parquet(f"{out_dir}/global_stats")
 
 

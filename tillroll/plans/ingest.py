@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.audit import raw_zone_audit as audit_lines
+from tillroll.operators import repair as RP
 from tillroll.schema import EXPORT_DEFAULTS, SALE_COLUMNS, SALE_FIELDS
 from tillroll.session import work_dir
 from tillroll.sources import delimited as D
 from tillroll.sources import documents as J
+from tillroll.sources.fs import staged
 from tillroll.sources.tables import doc_dumps, export_lines
 from tillroll.sinks.files import write_result
 
@@ -69,6 +71,17 @@ def raw_zone_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_lines(export_lines(spark, data_dir))
 
 
+def raw_zone_repair(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Recover the sales of a damaged raw zone: broken records joined, repeated exports
+    merged. They are stored under ``sales`` in ``out_dir`` and lines that are no use under
+    ``unusable``; a rerun replaces both. Returns the recovered sales."""
+    out_dir = out_dir or work_dir(spark, "repaired")
+    with staged(RP.assemble_records(export_lines(spark, data_dir)), work_dir(spark, "records")) as records:
+        write_result(RP.unusable_lines(records), f"{out_dir}/unusable")
+        write_result(RP.recovered_sales(records), f"{out_dir}/sales")
+    return spark.read.parquet(f"{out_dir}/sales")
+
+
 def copy_delimited(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Copy every export line to a new folder as plain delimited text and
     return the copy read back, one row per line."""

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import cube as CB
 from tillroll.operators import history as H
+from tillroll.operators import restated as RS
 from tillroll.operators.conformed import NEEDED, conform, sale_month
 from tillroll.operators.current import latest_captures
-from tillroll.plans.sql_fragments import CONFORMED
+from tillroll.plans.sql_fragments import CONFORMED, LATEST
 from tillroll.session import cluster_cores, state_partitions, work_dir
 from tillroll.sources.tables import sale_records, stream_path
 from tillroll.streaming import live as L
@@ -66,6 +67,11 @@ def sales_cube(
     return CB.read_cube(spark, table_dir)
 
 
+def revenue_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each month's revenue changed after it was first reported."""
+    return RS.revenue_restatements(sale_records(spark, data_dir))
+
+
 # Reference SQL (DuckDB).
 CONFORMED_SALES_SQL = f"SELECT {', '.join(CONFORMED_COLUMNS)} FROM ({CONFORMED})"
 
@@ -98,3 +104,23 @@ SALES_CUBE_SQL = (
     "SELECT CASE g WHEN 0 THEN 'detail' WHEN 1 THEN 'region' WHEN 2 THEN 'category' ELSE 'month' END "
     "AS level, sale_month, region, category, sale_count, revenue, customers FROM m"
 )
+# The state of every sale at the end of every month, compared with the month before.
+REVENUE_RESTATEMENTS_SQL = (
+    "WITH m AS (SELECT DISTINCT date_trunc('month', exported_at)::DATE AS known_month FROM sale_records), "
+    "r AS (SELECT DISTINCT ON (known_month, sale_id) known_month, s.* FROM m JOIN sale_records s "
+    "ON s.exported_at < known_month + INTERVAL 1 MONTH ORDER BY known_month, sale_id, exported_at DESC), "
+    "c AS (" + CONFORMED.replace(f"({LATEST})", "r").replace("SELECT sale_id,", "SELECT known_month, sale_id,", 1)
+    + "), a AS (SELECT known_month, sale_id, date_trunc('month', sale_day)::DATE AS sale_month, "
+    "CAST(total_amount AS DECIMAL(18,4)) AS amount FROM c WHERE problems = ''), "
+    "b AS (SELECT (SELECT min(m.known_month) FROM m WHERE m.known_month > a.known_month) AS known_month, "
+    "sale_id, sale_month, amount FROM a), "
+    "d AS (SELECT sale_month, known_month, count(*) AS changed_sales FROM a FULL JOIN "
+    "(SELECT * FROM b WHERE known_month IS NOT NULL) b USING (known_month, sale_id, sale_month) "
+    "WHERE a.amount IS DISTINCT FROM b.amount GROUP BY ALL), "
+    "t AS (SELECT sale_month, known_month, count(*) AS sale_count, sum(amount) AS revenue FROM a GROUP BY ALL), "
+    "p AS (SELECT sale_month, known_month, sum(amount) AS revenue FROM b GROUP BY ALL) "
+    "SELECT sale_month, known_month, changed_sales, COALESCE(sale_count, 0) AS sale_count, "
+    "CAST(COALESCE(t.revenue, 0) AS DOUBLE) AS revenue, "
+    "CAST(COALESCE(t.revenue, 0) - COALESCE(p.revenue, 0) AS DOUBLE) AS revenue_change "
+    "FROM d LEFT JOIN t USING (sale_month, known_month) LEFT JOIN p USING (sale_month, known_month)"
+)
