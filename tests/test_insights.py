@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import itertools
 import math
 import random
@@ -11,15 +12,18 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import data_root
 from tests.rows import records
 from tillroll.operators import approx as A
 from tillroll.operators import basket as B
 from tillroll.operators import customers as C
 from tillroll.operators import forecast as FC
 from tillroll.operators import patterns as PT
+from tillroll.operators import prediction as PR
 from tillroll.operators import products as P
 from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.recommend import recommend_products
+from tillroll.plans import insights
 from tillroll.sources.tables import sale_records
 
 
@@ -246,3 +250,38 @@ def test_cohorts_follow_customers(spark):
     assert found == {
         ("2023-11-01", 0, 2, 2, 1.0, 4.5), ("2023-11-01", 3, 2, 1, 0.5, 1.5), ("2024-02-01", 0, 1, 1, 1.0, 1.5),
     }
+
+
+def ranked_right(scores, outcomes):
+    """Share of pairs of a buyer and another in which the buyer has the higher score."""
+    order = np.argsort(scores, kind="stable")
+    values, inverse, counts = np.unique(np.array(scores)[order], return_inverse=True, return_counts=True)
+    ranks = (np.cumsum(counts) - (counts - 1) / 2)[inverse]
+    again = np.array(outcomes)[order]
+    n = again.sum()
+    return (ranks[again].sum() - n * (n + 1) / 2) / (n * (len(again) - n))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_purchase_prediction_on_held_out_days(spark, folder):
+    data = f"{data_root()}/{folder}"
+    rows = insights.purchase_prediction(spark, data).collect()
+    latest = max(r.as_of for r in rows)
+    before = [r for r in rows if r.as_of < latest]
+    assert len({(r.as_of, r.user_id) for r in rows}) == len(rows)
+    assert all(r.bought_again is None for r in rows if r.as_of == latest)
+    sales = sale_records(spark, data).where(C.sale_day("sale_date") <= F.lit(before[0].as_of))
+    counts = {r.user_id: r["count"] for r in sales.where("total_amount > 0").groupBy("user_id").count().collect()}
+    again = [r.bought_again for r in before]
+    found = ranked_right([r.probability for r in before], again)
+    plain = ranked_right([counts.get(r.user_id, 0) for r in before], again)
+    print(folder, found, plain, np.mean([r.probability for r in before]), np.mean(again))
+    assert found >= plain - 0.02
+    assert abs(np.mean([r.probability for r in before]) - np.mean(again)) < 0.15
+
+
+def test_prediction_needs_no_history(spark):
+    days = [("U1", "2024-01-05"), ("U2", "2024-01-20"), ("U1", "2024-02-01")]
+    sales = spark.createDataFrame(days, "user_id string, sale_day string").selectExpr("user_id", "date(sale_day) AS sale_day")
+    rows = PR.predict_purchases(sales, dt.date(2024, 1, 10), known=True).collect()
+    assert [(r.user_id, r.probability, r.bought_again) for r in rows] == [("U1", 0.5, True)]

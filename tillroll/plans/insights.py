@@ -3,15 +3,21 @@ segments, market baskets, forecasts and buying patterns."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 
 from tillroll.operators import approx as A
 from tillroll.operators import basket as B
 from tillroll.operators import customers as C
 from tillroll.operators import forecast as FC
+from tillroll.operators.conformed import NEEDED, accepted, conform
 from tillroll.operators.current import latest_captures
 from tillroll.operators import freshness as FR
 from tillroll.operators import patterns as PT
+from tillroll.operators import prediction as PR
 from tillroll.operators import products as P
 from tillroll.operators import recommend as RC
 from tillroll.plans.sql_fragments import AMOUNT, LATEST, SALE_DAY, VALID
@@ -117,6 +123,23 @@ def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return RC.recommend_products(items)
 
 
+def purchase_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every customer is to buy within 90 days of the latest sale, and the same
+    as of 90 days before, beside who did buy."""
+    sales = accepted(conform(_latest_sales(spark, data_dir, *[c for c in NEEDED if c != "sale_id"])))
+    on_time = F.col("sale_day") <= F.to_date("exported_at")
+    usable = sales.where((F.col("total_amount") > 0) & F.col("user_id").isNotNull() & on_time)
+    shared_root(spark)
+    days = usable.select("user_id", "sale_day").checkpoint(eager=True)
+    latest = days.agg(F.max("sale_day")).first()[0]
+    if latest is None:
+        return spark.createDataFrame([], "as_of date, user_id string, probability double, bought_again boolean")
+    before = latest - dt.timedelta(days=PR.HORIZON)
+    return PR.predict_purchases(days, latest, known=False).unionByName(
+        PR.predict_purchases(days, before, known=True)
+    )
+
+
 # Reference SQL (DuckDB).
 CUSTOMER_RFM_SQL = (
     "WITH d AS (SELECT user_id, " + SALE_DAY + " AS day, total_amount FROM sale_records WHERE "
