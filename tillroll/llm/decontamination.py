@@ -9,6 +9,7 @@ counts if enough of its words agree.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -24,6 +25,10 @@ MASKS = ("1101100111", "1110011011", "1011110101")
 AROUND = 48
 #: Seeds are looked up in a table of so many bits before they are joined.
 SIEVE_BITS = 22
+#: A benchmark text of fewer words is found only where it is a whole document.
+LEAST_PHRASE = 5
+#: An overlap counts if so much of a benchmark text is in place, however short that is.
+WHOLE_SHARE = 0.8
 _MARKS = re.compile(rb"[!-/:-@\[-`{-~]+")
 
 
@@ -33,16 +38,23 @@ def plain_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return hashes[:, 0], bounds
 
 
-def seeds(words: np.ndarray) -> np.ndarray:
-    """Hashes of every window under every mask, a row for each mask."""
-    size = max(0, len(words) - len(MASKS[0]) + 1)
-    out = np.zeros((len(MASKS), size), np.uint64)
-    for row, mask in zip(out, MASKS):
+def masks_for(length: int) -> tuple[str, ...]:
+    """Masks that find an item of so many words: one of its own length if it is short."""
+    return MASKS if length >= len(MASKS[0]) else ("1" * length,) if length else ()
+
+
+def seeds(words: np.ndarray, masks: Sequence[str] = MASKS) -> np.ndarray:
+    """Hashes of the window from each word on under every mask, a row for each mask. Those
+    of windows that reach beyond the last word mean nothing."""
+    padded = np.append(words, np.zeros(len(MASKS[0]), np.uint64))
+    out = np.zeros((len(masks), len(words)), np.uint64)
+    for row, mask in zip(out, masks):
         for place, chosen in enumerate(mask):
             if chosen == "1":
                 row *= np.uint64(0x9E3779B97F4A7C15)
-                row += words[place : place + size]
-    return mix(out + np.arange(len(MASKS), dtype=np.uint64)[:, None])
+                row += padded[place : place + len(words)]
+    kinds = np.array([int(mask, 2) for mask in masks], np.uint64)
+    return mix(out + kinds[:, None])
 
 
 def best_overlap(words: np.ndarray, item: np.ndarray, shift: int) -> tuple[int, int, int]:
@@ -66,11 +78,16 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int) -> DataFr
     def read_items(batch):
         words, bounds = plain_words(utf8(batch.column("text")))
         each = [words[bounds[i] : bounds[i + 1]] for i in range(batch.num_rows)]
+        found = []
+        for own in each:
+            masks = masks_for(len(own))
+            count = len(own) - len(masks[0]) + 1 if masks else 0
+            found.append(seeds(own, masks)[:, :count].astype(np.int64))
         return {
             "item_id": batch.column("item_id"),
             "words": [w.tobytes() for w in each],
-            "hashes": [seeds(w).astype(np.int64).ravel() for w in each],
-            "places": [np.tile(np.arange(seeds(w).shape[1]), len(MASKS)) for w in each],
+            "hashes": [f.ravel() for f in found],
+            "places": [np.tile(np.arange(f.shape[1]), f.shape[0]) for f in found],
         }
 
     items = stages.keep(
@@ -85,6 +102,10 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int) -> DataFr
             "item_id", F.col("seed.hashes").alias("hash"), F.col("seed.places").alias("item_place")
         )
     )
+    # Masks of short items: only lengths that the benchmark has.
+    lengths = {r[0] // 8 for r in items.select(F.octet_length("words")).distinct().collect()}
+    masks = list(MASKS) + [m for n in sorted(lengths) if n < len(MASKS[0]) for m in masks_for(n)]
+    spans = np.array([len(mask) for mask in masks])
     slots = known.select(F.shiftrightunsigned("hash", 64 - SIEVE_BITS).alias("slot")).distinct()
     sieve = np.zeros(1 << SIEVE_BITS, bool)
     sieve[slots.toPandas()["slot"].to_numpy(np.int64)] = True
@@ -93,10 +114,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int) -> DataFr
     def read_docs(batch):
         sieve = np.unpackbits(bits).view(bool)
         words, bounds = plain_words(utf8(batch.column("text")))
-        every = seeds(words)
+        every = seeds(words, masks)
         rows, places = np.nonzero(sieve[every >> np.uint64(64 - SIEVE_BITS)])
         doc = np.searchsorted(bounds, places, "right") - 1
-        inside = places + len(MASKS[0]) <= bounds[doc + 1]
+        inside = places + spans[rows] <= bounds[doc + 1]
+        inside &= (spans[rows] >= LEAST_PHRASE) | (np.diff(bounds)[doc] == spans[rows])
         rows, places, doc = rows[inside], places[inside], doc[inside]
         order = np.lexsort((rows, places))
         rows, places, doc = rows[order], places[order], doc[order]
@@ -140,7 +162,11 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int) -> DataFr
         for row in batch.to_pylist():
             words, item = (np.frombuffer(row[k], np.uint64) for k in ("words", "item"))
             start, length, equal = best_overlap(words, item, row["shift"])
-            if equal >= min(least_equal, len(item)):
+            low, high = max(0, row["shift"]), min(len(words), row["shift"] + len(item))
+            in_place = int((words[low:high] == item[low - row["shift"] : high - row["shift"]]).sum())
+            if equal < least_equal and in_place >= WHOLE_SHARE * len(item):
+                start, length, equal = low, high - low, in_place
+            if equal >= least_equal or in_place >= WHOLE_SHARE * len(item):
                 ids = (row["doc_id"], row["text_key"], row["item_id"])
                 values = (*ids, row["start"] + start, length, equal)
                 for name, value in zip(found, values):
@@ -156,14 +182,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int) -> DataFr
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_equal: int = 12) -> DataFrame:
     """Overlaps of ``docs`` (doc_id, text) with ``benchmark`` (item_id, text) of
-    at least ``least_equal`` equal words (all words of a shorter benchmark text).
+    at least ``least_equal`` equal words, or four fifths of a benchmark text in place.
 
     Returns the best overlap for each document and item: doc_id, item_id, word
     (where it starts in the document), n_words and n_equal. Documents without
     one have no row. Case and punctuation are ignored. Benchmark texts of fewer
-    than ten words are too short to tell a leak from common phrases and are not
-    looked for; null and empty texts match nothing. Rows that repeat an id are
-    searched like others and give one row together.
+    than ten words are found word for word, and those of fewer than five only where a
+    document has no other words, since such phrases are common. Null and empty texts match
+    nothing. Rows that repeat an id are searched like others and give one row together.
     """
     overlaps = _overlaps(docs, benchmark, least_equal)
     best = F.max(F.struct("n_equal", -F.col("n_words"), -F.col("word"))).alias("best")

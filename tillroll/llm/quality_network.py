@@ -66,6 +66,15 @@ class ByteNetwork:
             [self.responses(rows[i : i + 16]).max(axis=1) for i in range(0, len(rows), 16)]
         )
 
+    def strongest(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each filter responds most in each chunk, and how much."""
+        places, values = [], []
+        for i in range(0, len(rows), 16):
+            found = self.responses(rows[i : i + 16])
+            places.append(found.argmax(axis=1))
+            values.append(np.take_along_axis(found, places[-1][:, None], axis=1)[:, 0])
+        return np.concatenate(places), np.concatenate(values)
+
     def score(self, text: bytes) -> float:
         """Probability of label 1 for the whole of ``text``."""
         pooled = np.maximum(self.pool(text) + self.offset, 0)
@@ -91,9 +100,8 @@ def train(
             grads = [np.zeros_like(p) for p in parts]
             for i in batch:
                 rows = samples[i]
-                found = net.responses(rows)
-                at = found.argmax(axis=1)
-                raw = np.take_along_axis(found, at[:, None], axis=1)[:, 0] + net.offset
+                at, strongest = net.strongest(rows)
+                raw = strongest + net.offset
                 pooled = np.maximum(raw, 0)
                 both = np.concatenate([pooled.mean(axis=0), pooled.max(axis=0)])
                 error = 1 / (1 + np.exp(-np.clip(both @ net.weights + net.bias[0], -30, 30)))
@@ -116,31 +124,27 @@ def train(
 
 
 def fit_quality(
-    docs: DataFrame,
-    labels: DataFrame,
-    label: str = "quality",
-    rows: int = 1000,
-    sample_chunks: int = 12,
+    docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 1000
 ) -> ByteNetwork:
-    """Train on at most ``rows`` documents of each label value. Of a long text,
-    ``sample_chunks`` chunks spread evenly over it are used for training."""
+    """Train on the whole texts of at most ``rows`` documents of each label value. If the
+    labels don't have both values, every text gets their share of label 1, one half
+    without any."""
     sample, share = training_sample(docs, labels, label, rows)
 
     def cut(batch):
-        kept = []
-        for text in utf8(batch.column("text")):
-            found = chunks(text)
-            pick = np.linspace(0, len(found) - 1, min(len(found), sample_chunks)).astype(int)
-            kept.append(found[pick].tobytes())
-        return {"doc_id": batch.column("doc_id"), "chunks": kept, "label": batch.column("label")}
+        found = [chunks(text).tobytes() for text in utf8(batch.column("text"))]
+        return {"doc_id": batch.column("doc_id"), "chunks": found, "label": batch.column("label")}
 
     found = map_batches(sample, cut, "doc_id long, chunks binary, label int").collect()
     found.sort(key=lambda r: (r["doc_id"], r["label"]))
     marks = np.array([r["label"] for r in found], np.float32)
-    data = [np.frombuffer(r["chunks"], np.uint8).reshape(-1, CHUNK) for r in found]
-    net = train(data, marks)
-    if len(set(marks.tolist())) == 2:
-        net.bias += np.log(share / (1 - share)) - np.log(marks.mean() / (1 - marks.mean()))
+    prior = np.log(share / (1 - share))
+    if len(set(marks.tolist())) < 2:
+        net = ByteNetwork.start(7)
+        net.weights[:], net.bias[:] = 0, prior
+        return net
+    net = train([np.frombuffer(r["chunks"], np.uint8).reshape(-1, CHUNK) for r in found], marks)
+    net.bias += prior - np.log(marks.mean() / (1 - marks.mean()))
     return net
 
 

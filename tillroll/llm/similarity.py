@@ -366,13 +366,14 @@ def keep_one_of_each(
     docs: DataFrame, shingle_words: int = 5, similarity: Fraction = Fraction(4, 5)
 ) -> DataFrame:
     """``docs`` with one document of each group of similar ones: that with the
-    smallest doc_id. Of rows that repeat a doc_id one stays. Rows without a
-    doc_id all stay."""
+    smallest doc_id. Of equal rows one stays, while different texts under one doc_id are
+    kept or dropped together. Rows without a doc_id all stay."""
     groups = similar_documents(docs, shingle_words, similarity)
     first = groups.where("doc_id = component_id").select("doc_id").distinct()
     return (
         docs.join(first, "doc_id", "left_semi")
-        .dropDuplicates(["doc_id"])
+        .withColumn("_text_key", F.xxhash64("text"))
+        .dropDuplicates(["doc_id", "_text_key"])
         .select(*docs.columns)
         .unionByName(docs.where("doc_id IS NULL"))
     )
