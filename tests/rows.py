@@ -1,4 +1,5 @@
-"""Small sales tables built by the tests. All names, ids and amounts are made up."""
+"""Small sales tables built by the tests. The seed documents and the inline example are the
+ones that the sales collection starts with; the tests make up all other rows."""
 
 from __future__ import annotations
 

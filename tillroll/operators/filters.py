@@ -33,14 +33,3 @@ def dashboard_filter(
     if hi is not None:
         pred = pred & (amount <= (hi if isinstance(hi, Column) else F.lit(float(hi))))
     return pred
-
-
-def filter_sales(
-    df: DataFrame,
-    category: str | None = None,
-    lo: float | None = 0.0,
-    hi: float | None = None,
-) -> DataFrame:
-    """Rows matching the dashboard filters. With ``hi`` unset the upper bound is
-    the largest amount in the table, so only the lower bound needs testing."""
-    return df.where(dashboard_filter(category, lo, hi))

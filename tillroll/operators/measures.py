@@ -11,12 +11,12 @@ top-k cut is deterministic; ``limit`` then plans as a top-k
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import money_avg, money_count, money_sum
+from tillroll.functions.money import money_avg, money_sum
 
 
 def sale_count() -> Column:
@@ -37,11 +37,6 @@ def avg_sale() -> Column:
     return money_avg("total_amount").alias("avg_sale")
 
 
-def amount_count() -> Column:
-    """Number of non-null, non-NaN amounts."""
-    return money_count("total_amount").alias("sale_count")
-
-
 def customers() -> Column:
     """Distinct non-null customers."""
     return F.count_distinct("user_id").alias("customers")
@@ -82,21 +77,6 @@ def categories() -> Column:
     return F.count_distinct("category").alias("categories")
 
 
-MEASURES: dict[str, Callable[[], Column]] = {
-    "sale_count": sale_count,
-    "revenue": revenue,
-    "avg_sale": avg_sale,
-    "customers": customers,
-    "units": units,
-    "avg_units": avg_units,
-    "max_sale": max_sale,
-    "discount_total": discount_total,
-    "avg_discount": avg_discount,
-    "products": products,
-    "categories": categories,
-}
-
-
 def ranking_order(measure: str, keys: Sequence[str]) -> list[Column]:
     """Measure descending, nulls last; ties by the keys ascending, nulls last."""
     return [F.col(measure).desc_nulls_last()] + [F.col(k).asc_nulls_last() for k in keys]
