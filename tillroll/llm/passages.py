@@ -51,6 +51,18 @@ def _repeats(
     return order[starts], order[marked]
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """The bytes of ``values``, those of the same significance together: high bytes are
+    mostly equal, so they take next to nothing when compressed."""
+    return values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _unpacked(column: pd.Series, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    parts = [np.frombuffer(p, np.uint8).reshape(size, -1).T.ravel().view(kind) for p in column]
+    return np.concatenate([np.empty(0, kind), *parts])
+
+
 def _marked_places(
     docs: DataFrame, read: Callable, first_too: bool, partitions: int
 ) -> DataFrame:
@@ -63,8 +75,10 @@ def _marked_places(
     travels on, so a key that is everywhere costs one entry for each batch.
     """
     buckets, slots = 2 * partitions, partitions
-    names = ("keys", "docs", "texts", "places", "marked_docs", "marked_texts", "marked_places")
-    kinds = (np.uint64, np.int64, np.int64, np.int32, np.int64, np.int64, np.int32)
+    names = (
+        "keys", "places", "docs", "texts", "counts", "marked_docs", "marked_texts", "marked_places",
+    )
+    kinds = (np.uint64, np.int32, np.int64, np.int64, np.int32, np.int64, np.int64, np.int32)
 
     def deal(batch):
         keys, *where_found = read(batch)
@@ -72,21 +86,34 @@ def _marked_places(
         sent = np.sort(sent)
         bucket = (keys[sent] % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        where, start = np.unique(bucket[order], return_index=True)
-        rows = np.split(sent[order], start[1:]) if len(where) else []
+        sent, bucket = sent[order], bucket[order]
+        where, start = np.unique(bucket, return_index=True)
+        rows = np.split(sent, start[1:]) if len(where) else []
         spread = np.array_split(np.sort(marked), len(rows)) if rows else []
-        columns = [(values, rows) for values in (keys, *where_found)]
+        found, texts, places = where_found
+        # Entries of a document follow each other, so it is stored once for all of them.
+        new = np.ones(len(sent), bool)
+        for values in (found[sent], texts[sent], bucket):
+            new[1:] &= values[1:] == values[:-1]
+        new[1:] = ~new[1:]
+        runs = np.flatnonzero(new)
+        counts = np.diff(runs, append=len(sent)).astype(np.int32)
+        cuts = np.searchsorted(runs, start[1:])
+        firsts = np.split(sent[runs], cuts) if len(where) else []
+        numbers = np.split(np.arange(len(runs)), cuts) if len(where) else []
+        columns = [(keys, rows), (places, rows), (found, firsts), (texts, firsts), (counts, numbers)]
         columns += [(values, spread) for values in where_found]
         return {"bucket": where} | {
-            n: [values[r].tobytes() for r in parts] for n, (values, parts) in zip(names, columns)
+            n: [_packed(values[r]) for r in parts] for n, (values, parts) in zip(names, columns)
         }
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
-        keys, *columns = (
-            np.frombuffer(b"".join(group[n]), kind) for n, kind in zip(names, kinds)
+        keys, places, found, texts, counts, *others = (
+            _unpacked(group[n], kind) for n, kind in zip(names, kinds)
         )
-        _, marked = _repeats(keys, *columns[:3], first_too)
-        found, texts, at = (np.append(a[marked], b) for a, b in zip(columns[:3], columns[3:]))
+        entries = (np.repeat(found, counts), np.repeat(texts, counts), places)
+        _, marked = _repeats(keys, *entries, first_too)
+        found, texts, at = (np.append(a[marked], b) for a, b in zip(entries, others))
         slot = (mix((found ^ texts).astype(np.uint64)) % np.uint64(slots)).astype(np.int64)
         order = np.argsort(slot, kind="stable")
         where, start = np.unique(slot[order], return_index=True)
