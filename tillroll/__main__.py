@@ -39,8 +39,9 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
             job = getattr(module, name)
             if name.startswith("_") or not callable(job) or name.isupper():
                 continue
-            params = getattr(getattr(job, "__code__", None), "co_varnames", ())[:2]
-            if params == ("spark", "data_dir") and getattr(job, "__module__", "").startswith(
+            code = getattr(job, "__code__", None)
+            needed = code.co_varnames[: code.co_argcount - len(job.__defaults__ or ())] if code else ()
+            if needed == ("spark", "data_dir") and getattr(job, "__module__", "").startswith(
                 "tillroll.plans"
             ):
                 found[name] = job
