@@ -7,13 +7,15 @@ all pairs of a group:
 2. Two similar sets differ in a bounded number of shingles. Dealing the
    shingles of both into more parts than that leaves a part in which they are
    equal, so hashes of the parts bring every similar pair into one cluster.
-   Shingles of passages that very many documents share are left out of the
-   parts, wherever enough others remain, lest they join unrelated documents.
+   Only parts that hold shingles count, so sets without a common shingle never
+   meet. Shingles of passages that very many documents share are left out of
+   the parts, wherever enough others remain, lest they join unrelated documents.
 3. Clusters are joined in blocks of bounded size inside tasks, by adaptive
    multi-match prefixes: a document's prefix of rare shingles is lengthened,
    and correspondingly more shared prefix shingles are required, where the
-   estimated cost of its candidates asks for it. What passes is verified by
-   exact intersection sizes; a block returns link counts and a spanning forest.
+   estimated cost of its candidates asks for it. Only pairs that pass are
+   verified, by exact intersection sizes; a block returns link counts and a
+   spanning forest.
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from fractions import Fraction
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +37,12 @@ from tillroll.llm.words import hash_words, mix, shingle_set
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
 SLOT_BITS = 23
+#: Counts of so many tasks are added up in one group.
+MERGED_TASKS = 256
+#: Candidate pairs verified at once.
+VERIFIED_PAIRS = 1 << 14
+#: How often the shingles of a set are dealt anew before empty parts count.
+DEALS = 24
 
 
 def fingerprint(shingles: np.ndarray) -> int:
@@ -49,37 +58,44 @@ def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> n
     ones; a set has keys for each of the two pairs of classes it belongs to.
     ``bound`` is the largest number of shingles by which similar sets of a pair
     of classes can differ, so of ``bound + 1 + spare`` parts more than ``spare``
-    are equal. Parts hold ``rare`` shingles only, and empty ones have no key. If
-    all equal parts can be empty, both sets have more than ``spare`` such parts;
-    they get keys from all their shingles too, then even for empty parts.
+    are equal. A set with at most ``spare`` empty parts therefore shares a part
+    that holds shingles with each similar set, and is done. Any other deals its
+    shingles anew. Of two similar sets the first to be done finds the other
+    still dealing or done at once, so they always meet. The first deal is of
+    ``rare`` shingles only. Empty parts have no key, except in the last deal,
+    which only similarities far below one half need.
     """
-    size = len(shingles)
     step = -math.log(float(similarity) * 0.995)
-    own = math.floor(math.log(size) / step)
+    size_class = lambda size: math.floor(math.log(size) / step)
+    own = size_class(len(shingles))
     out = []
     for pair in (own - 1, own):
         largest = math.ceil(math.exp((pair + 2) * step)) + 1
+        while size_class(largest) > pair + 1:
+            largest -= 1
         bound = math.floor(2 * largest * (1 - similarity) / (1 + similarity))
         spare = 2 + bound // 4
         parts = bound + 1 + spare
         ends = (np.arange(1, parts, dtype=np.float64) * (2.0**64 / parts)).astype(np.uint64)
-        names = np.arange(parts, dtype=np.uint64) + np.uint64((pair + 9) << 32)
-        for salt, dealt in enumerate((rare, shingles)):
+        names = mix(np.arange(parts, dtype=np.uint64) + np.uint64((pair + 9) << 32))
+        for deal in range(DEALS):
+            dealt = (rare, shingles)[deal] if deal < 2 else np.sort(mix(dealt))
             cut = np.concatenate([[0], np.searchsorted(dealt, ends), [len(dealt)]])
             total = np.concatenate([[np.uint64(0)], np.cumsum(mix(dealt), dtype=np.uint64)])
-            keys = mix(total[cut[1:]] - total[cut[:-1]] + np.uint64(salt)) ^ mix(names)
+            keys = mix(total[cut[1:]] - total[cut[:-1]] + np.uint64(deal)) ^ names
             full = cut[1:] > cut[:-1]
-            weak = parts - full.sum() > spare
-            out.append(keys if weak and salt else keys[full])
-            if not weak:
+            out.append(keys if deal == DEALS - 1 else keys[full])
+            if parts - full.sum() <= spare:
                 break
     return np.concatenate(out)
 
 
 def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """Which of 2**23 slots hold far more shingles than chance gives them, from
-    the counts of all documents (up to 255 from each task). Every task treats shingles in them as frequent;
-    results do not depend on it, only the number of candidates does."""
+    the counts of all documents (up to 255 from each task). Counts are added up
+    as a tree, so a group stays small however many tasks there are. Every task
+    treats shingles in these slots as frequent; results do not depend on it,
+    only the number of candidates does."""
     pieces = 64
 
     def count(batches):
@@ -94,15 +110,33 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
                     slots = (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
                     np.add.at(counts, slots, np.uint32(1))
         rows = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in np.split(counts, pieces)]
-        yield pa.RecordBatch.from_pydict({"piece": list(range(pieces)), "counts": rows})
-
-    def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(c, np.uint8).astype(np.int64) for c in group["counts"])
-        high = total > total.mean() + 6 * np.sqrt(total.mean()) + 8
-        return pd.DataFrame({"piece": group["piece"][:1], "high": [np.packbits(high).tobytes()]})
+        task = TaskContext.get().partitionId()
+        yield pa.RecordBatch.from_pydict(
+            {"piece": list(range(pieces)), "task": [task] * pieces, "counts": rows}
+        )
 
-    counted = docs.select("text").mapInArrow(count, "piece long, counts binary")
-    found = counted.groupBy("piece").applyInPandas(add, "piece long, high binary").collect()
+    def add(kind: type):
+        def run(group: pd.DataFrame) -> pd.DataFrame:
+            total = np.zeros((1 << SLOT_BITS) // pieces, np.int64)
+            for counts in group["counts"]:
+                total += np.frombuffer(counts, kind)
+            merged = group[["piece", "task"]][:1].assign(counts=[total.tobytes()])
+            return merged.assign(task=merged["task"] // MERGED_TASKS)
+
+        return run
+
+    def high(batch):
+        totals = [np.frombuffer(c, np.int64) for c in batch.column("counts").to_pylist()]
+        above = [t > t.mean() + 6 * np.sqrt(t.mean()) + 8 for t in totals]
+        return {"piece": batch.column("piece"), "high": [np.packbits(h).tobytes() for h in above]}
+
+    schema = "piece long, task long, counts binary"
+    counted = docs.select("text").mapInArrow(count, schema)
+    merged_by = F.floor(F.col("task") / MERGED_TASKS)
+    counted = counted.groupBy("piece", merged_by).applyInPandas(add(np.uint8), schema)
+    counted = counted.groupBy("piece", merged_by).applyInPandas(add(np.int64), schema)
+    counted = counted.groupBy("piece").applyInPandas(add(np.int64), schema)
+    found = map_batches(counted, high, "piece long, high binary").collect()
     packed = b"".join(r["high"] for r in sorted(found, key=lambda r: r["piece"]))
     bits = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
     return bits if len(bits) else np.zeros(1 << SLOT_BITS, bool)
@@ -191,19 +225,17 @@ def prefix_lengths(
     return out
 
 
-def _shared(rows: np.ndarray, columns: np.ndarray, sets: int) -> np.ndarray:
-    """How many columns each pair of sets has in common."""
-    total = np.zeros((sets, sets), np.float32)
+def _dense(rows: np.ndarray, columns: np.ndarray, sets: int, kind: type):
+    """The incidence matrix of sets and shingles, a bounded number of columns at a time."""
     order = np.argsort(columns, kind="stable")
     rows, columns = rows[order], columns[order]
     wide = 1 << 12
     for low in range(0, int(columns[-1]) + 1 if len(columns) else 0, wide):
         i, j = np.searchsorted(columns, [low, low + wide])
         if i < j:
-            dense = np.zeros((sets, wide), np.float32)
+            dense = np.zeros((sets, wide), kind)
             dense[rows[i:j], columns[i:j] - low] = 1
-            total += dense @ dense.T
-    return total
+            yield dense
 
 
 def linked_pairs(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
@@ -220,18 +252,25 @@ def linked_pairs(sets: list[np.ndarray], similarity: Fraction) -> np.ndarray:
     need, length = map(np.array, zip(*prefix_lengths(ranks, frequency, similarity)))
     prefix = np.concatenate([r[:n] for r, n in zip(ranks, length)])
     holder, common = np.repeat(np.arange(len(sets)), length), prefix >= single
-    matches = _shared(holder[common], prefix[common] - single, len(sets))
-    passed = matches >= np.minimum.outer(need, need)
-    np.fill_diagonal(passed, False)
-    busy = passed.any(axis=1)
-    if not busy.any():
-        return passed
+    matches = np.zeros((len(sets), len(sets)), np.float32)
+    for dense in _dense(holder[common], prefix[common] - single, len(sets), np.float32):
+        matches += dense @ dense.T
+    a, b = np.nonzero(np.triu(matches >= np.minimum.outer(need, need), 1))
 
+    busy = np.zeros(len(sets), bool)
+    busy[a] = busy[b] = True
     every = np.concatenate(ranks)
     use = (every >= single) & busy[owner]
-    both = _shared(owner[use], every[use] - single, len(sets)).astype(np.int64)
-    union = np.add.outer(sizes, sizes) - both
-    return passed & (similarity.denominator * both >= similarity.numerator * union)
+    both = np.zeros(len(a), np.int64)
+    for dense in _dense(owner[use], every[use] - single, len(sets), bool):
+        bits = np.packbits(dense, axis=1).view(np.uint64)
+        for at in range(0, len(a), VERIFIED_PAIRS):
+            some = slice(at, at + VERIFIED_PAIRS)
+            both[some] += np.bitwise_count(bits[a[some]] & bits[b[some]]).sum(axis=1, dtype=np.int64)
+    similar = similarity.denominator * both >= similarity.numerator * (sizes[a] + sizes[b] - both)
+    linked = np.zeros((len(sets), len(sets)), bool)
+    linked[a[similar], b[similar]] = linked[b[similar], a[similar]] = True
+    return linked
 
 
 def _forest(linked: np.ndarray) -> np.ndarray:
