@@ -21,6 +21,7 @@ all pairs of a group:
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -34,6 +35,7 @@ from tillroll.llm.components import components
 from tillroll.llm.staging import Stages, map_batches, utf8
 from tillroll.llm.words import hash_words, mix, shingle_set
 
+HASHED_TEXTS = 256
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
 SLOT_BITS = 23
@@ -45,6 +47,15 @@ VERIFIED_PAIRS = 1 << 14
 DEALS = 24
 
 
+def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
+    """The shingle set of each text, A-Z lower-cased, hashing a bounded number of texts at once."""
+    for low in range(0, len(texts), HASHED_TEXTS):
+        some = [t.lower() for t in utf8(texts.slice(low, HASHED_TEXTS))]
+        hashes, _, bounds = hash_words(some)
+        for i in range(len(some)):
+            yield shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
+
+
 def fingerprint(shingles: np.ndarray) -> int:
     """Identity of a shingle set: a 64-bit sum, which two different sets among
     10^9 share with a probability of a few percent."""
@@ -102,9 +113,7 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
         counts = np.zeros(1 << SLOT_BITS, np.uint32)
         seen: set[int] = set()
         for batch in batches:
-            hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
-            for i in range(batch.num_rows):
-                shingles = shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
+            for shingles in shingle_sets(batch.column("text"), shingle_words):
                 if (own := fingerprint(shingles)) not in seen:
                     seen.add(own)
                     slots = (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
@@ -159,11 +168,8 @@ def _candidate_edges(docs: DataFrame, shingle_words: int, similarity: Fraction)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def deal(batch):
-        texts = [t.lower() for t in utf8(batch.column("text"))]
-        hashes, _, bounds = hash_words(texts)
         found: dict[int, np.ndarray] = {}
-        for i in range(len(texts)):
-            shingles = shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
+        for shingles in shingle_sets(batch.column("text"), shingle_words):
             if len(shingles) and (own := fingerprint(shingles)) not in found:
                 rare = shingles[~frequent[shingles >> np.uint64(64 - SLOT_BITS)]]
                 found[own] = part_keys(shingles, rare, similarity)
@@ -302,16 +308,12 @@ def similar_documents(
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def measure(batch):
-        hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
-        sets = [
-            shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
-            for i in range(batch.num_rows)
-        ]
+        sets = [(len(s), fingerprint(s)) for s in shingle_sets(batch.column("text"), shingle_words)]
         return {
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
-            "n_shingles": [len(s) for s in sets],
-            "set_id": [fingerprint(s) if len(s) else None for s in sets],
+            "n_shingles": [size for size, _ in sets],
+            "set_id": [own if size else None for size, own in sets],
         }
 
     members = stages.keep(
@@ -341,11 +343,7 @@ def similar_documents(
     unnamed_texts = unnamed.join(placed.where("doc_id IS NULL"), "text_key")
 
     def place(batch):
-        hashes, _, bounds = hash_words([t.lower() for t in utf8(batch.column("text"))])
-        sets = [
-            shingle_set(hashes[bounds[i] : bounds[i + 1], 0], shingle_words)
-            for i in range(batch.num_rows)
-        ]
+        sets = list(shingle_sets(batch.column("text"), shingle_words))
         ids = batch.column("set_id").to_pylist()
         own = pa.array([fingerprint(s) == k for s, k in zip(sets, ids)], pa.bool_())
         names = ("set_id", "copies", "component", "own", "blocks")
