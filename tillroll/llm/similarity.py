@@ -124,29 +124,25 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
             {"piece": list(range(pieces)), "task": [task] * pieces, "counts": rows}
         )
 
-    def add(kind: type):
+    def add(kind: type, last: bool = False):
         def run(group: pd.DataFrame) -> pd.DataFrame:
             total = np.zeros((1 << SLOT_BITS) // pieces, np.int64)
             for counts in group["counts"]:
                 total += np.frombuffer(counts, kind)
+            if last:
+                total = np.packbits(total > total.mean() + 6 * np.sqrt(total.mean()) + 8)
             merged = group[["piece", "task"]][:1].assign(counts=[total.tobytes()])
             return merged.assign(task=merged["task"] // MERGED_TASKS)
 
         return run
 
-    def high(batch):
-        totals = [np.frombuffer(c, np.int64) for c in batch.column("counts").to_pylist()]
-        above = [t > t.mean() + 6 * np.sqrt(t.mean()) + 8 for t in totals]
-        return {"piece": batch.column("piece"), "high": [np.packbits(h).tobytes() for h in above]}
-
     schema = "piece long, task long, counts binary"
     counted = docs.select("text").mapInArrow(count, schema)
     merged_by = F.floor(F.col("task") / MERGED_TASKS)
     counted = counted.groupBy("piece", merged_by).applyInPandas(add(np.uint8), schema)
     counted = counted.groupBy("piece", merged_by).applyInPandas(add(np.int64), schema)
-    counted = counted.groupBy("piece").applyInPandas(add(np.int64), schema)
-    found = map_batches(counted, high, "piece long, high binary").collect()
-    packed = b"".join(r["high"] for r in sorted(found, key=lambda r: r["piece"]))
+    found = counted.groupBy("piece").applyInPandas(add(np.int64, last=True), schema).collect()
+    packed = b"".join(r["counts"] for r in sorted(found, key=lambda r: r["piece"]))
     bits = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
     return bits if len(bits) else np.zeros(1 << SLOT_BITS, bool)
 
