@@ -21,6 +21,7 @@ all pairs of a group:
 from __future__ import annotations
 
 import math
+import zlib
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -104,7 +105,8 @@ def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> n
 def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
     """Which of 2**23 slots hold far more shingles than chance gives them, from
     the counts of all documents (up to 255 from each task). Counts are added up
-    as a tree, so a group stays small however many tasks there are. Every task
+    as a tree, so a group stays small however many tasks there are, and are
+    compressed in between, since a small task fills few slots. Every task
     treats shingles in these slots as frequent; results do not depend on it,
     only the number of candidates does."""
     pieces = 64
@@ -118,7 +120,8 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
                     seen.add(own)
                     slots = (shingles >> np.uint64(64 - SLOT_BITS)).astype(np.int64)
                     np.add.at(counts, slots, np.uint32(1))
-        rows = [np.minimum(c, 255).astype(np.uint8).tobytes() for c in np.split(counts, pieces)]
+        counts = np.minimum(counts, 255).astype(np.uint8)
+        rows = [zlib.compress(c, 1) for c in np.split(counts, pieces)]
         task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_pydict(
             {"piece": list(range(pieces)), "task": [task] * pieces, "counts": rows}
@@ -128,10 +131,10 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
         def run(group: pd.DataFrame) -> pd.DataFrame:
             total = np.zeros((1 << SLOT_BITS) // pieces, np.int64)
             for counts in group["counts"]:
-                total += np.frombuffer(counts, kind)
+                total += np.frombuffer(zlib.decompress(counts), kind)
             if last:
                 total = np.packbits(total > total.mean() + 6 * np.sqrt(total.mean()) + 8)
-            merged = group[["piece", "task"]][:1].assign(counts=[total.tobytes()])
+            merged = group[["piece", "task"]][:1].assign(counts=[zlib.compress(total, 1)])
             return merged.assign(task=merged["task"] // MERGED_TASKS)
 
         return run
@@ -142,7 +145,7 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
     counted = counted.groupBy("piece", merged_by).applyInPandas(add(np.uint8), schema)
     counted = counted.groupBy("piece", merged_by).applyInPandas(add(np.int64), schema)
     found = counted.groupBy("piece").applyInPandas(add(np.int64, last=True), schema).collect()
-    packed = b"".join(r["counts"] for r in sorted(found, key=lambda r: r["piece"]))
+    packed = b"".join(zlib.decompress(r["counts"]) for r in sorted(found, key=lambda r: r["piece"]))
     bits = np.unpackbits(np.frombuffer(packed, np.uint8)).view(bool)
     return bits if len(bits) else np.zeros(1 << SLOT_BITS, bool)
 
