@@ -5,7 +5,15 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from tillroll.llm.similarity import frequent_slots, linked_pairs, part_keys
+from tillroll.llm import similarity
+from tillroll.llm.similarity import (
+    frequent_slots,
+    linked_pairs,
+    maybe_similar,
+    part_keys,
+    similar_documents,
+    sketch,
+)
 
 
 def random_set(rng, size):
@@ -65,3 +73,42 @@ def test_passages_of_many_documents_are_frequent(spark):
     # 26 shingles lie in the shared passage; 600 texts have 5 others each.
     assert frequent_slots(docs, 5).sum() == 26
     assert not frequent_slots(docs.where("false"), 5).any()
+
+
+@pytest.mark.parametrize("least", [Fraction(9, 10), Fraction(4, 5), Fraction(1, 2)])
+def test_sketches_keep_all_similar_pairs(least):
+    rng = np.random.default_rng(4)
+    for size in [*range(1, 30), 100, 1000]:
+        one = random_set(rng, size)
+        sets = [one, *(altered(rng, one, least) for _ in range(5)), random_set(rng, size)]
+        sizes = np.array([len(s) for s in sets])
+        found = maybe_similar([sketch(s) for s in sets], sizes, least)
+        assert found[0, :-1].all()
+        if size >= 100 and least > Fraction(1, 2):
+            assert not found[:-1, -1].any()
+
+
+def test_texts_with_common_passages_stay_apart(spark, monkeypatch):
+    """Each text shares a passage with the next one, but no two are similar."""
+    met = []
+
+    def components(edges, stages):
+        met.append(edges.where("a <> b").count())
+        return found(edges, stages)
+
+    found = similarity.components
+    monkeypatch.setattr(similarity, "components", components)
+    rows = [(i, " ".join(f"word{w}" for w in range(40 * i, 40 * i + 100))) for i in range(300)]
+    groups = similar_documents(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert groups.where("component_id <> doc_id OR n_links > 0").count() == 0
+    assert met[0] == 0
+
+
+@pytest.mark.parametrize("limits", [(1024, 256), (1024, 3), (5, 256)])
+def test_groups_of_any_size_are_found(spark, monkeypatch, limits):
+    monkeypatch.setattr(similarity, "GROUP_SETS", limits[0])
+    monkeypatch.setattr(similarity, "BATCH_GROUP_SETS", limits[1])
+    words = [f"word{w}" for w in range(200)]
+    rows = [(i, " ".join([*words[:-1], f"own{i}"])) for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    assert {tuple(r) for r in similar_documents(docs).select("component_id", "n_links").collect()} == {(0, 39)}

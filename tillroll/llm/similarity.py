@@ -6,11 +6,15 @@ all pairs of a group:
 1. Equal shingle sets collapse to one by their fingerprint.
 2. Two similar sets differ in a bounded number of shingles. Dealing the
    shingles of both into more parts than that leaves a part in which they are
-   equal, so hashes of the parts bring every similar pair into one cluster.
+   equal, so every similar pair has a common key among the hashes of its parts.
    Only parts that hold shingles count, so sets without a common shingle never
    meet. Shingles of passages that very many documents share are left out of
    the parts, wherever enough others remain, lest they join unrelated documents.
-3. Clusters are joined in blocks of bounded size inside tasks, by adaptive
+3. The sets of a key are compared by small sketches, which show of most pairs
+   that they differ too much. Pairs that may be similar join clusters. So chance
+   meetings, of which a larger corpus has more for each document, don't grow
+   into clusters without bound.
+4. Clusters are joined in blocks of bounded size inside tasks, by adaptive
    multi-match prefixes: a document's prefix of rare shingles is lengthened,
    and correspondingly more shared prefix shingles are required, where the
    estimated cost of its candidates asks for it. Only pairs that pass are
@@ -40,6 +44,10 @@ HASHED_TEXTS = 256
 BLOCK_SETS = 256
 BLOCK_SHINGLES = 1 << 19
 SLOT_BITS = 23
+#: Up to so many sets of one key are compared by their sketches. More are one
+#: cluster at once, as are those of a key that many sets of one batch have.
+GROUP_SETS = 1024
+BATCH_GROUP_SETS = 256
 #: Counts of so many tasks are added up in one group.
 MERGED_TASKS = 256
 #: Candidate pairs verified at once.
@@ -63,6 +71,29 @@ def fingerprint(shingles: np.ndarray) -> int:
     return int(mix(shingles ^ np.uint64(0x5851F42D4C957F2D)).sum(dtype=np.uint64).astype(np.int64))
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of at least as many slots as there are shingles holds an odd number
+    of them, as bits. Sets differ in no fewer shingles than their sketches in bits."""
+    slots = 1 << max(6, (len(shingles) - 1).bit_length())
+    held = np.bincount((shingles & np.uint64(slots - 1)).astype(np.int64), minlength=slots)
+    return np.packbits((held & 1).astype(bool)).view(np.uint64)
+
+
+def maybe_similar(
+    sketches: list[np.ndarray], sizes: np.ndarray, similarity: Fraction
+) -> np.ndarray:
+    """Matrix of the pairs of sets that their sketches and sizes allow to be at or above
+    ``similarity``; it holds every pair that is."""
+    words = min(map(len, sketches))
+    # Halves laid over each other are the sketch with half as many slots.
+    bits = np.stack([np.bitwise_xor.reduce(s.reshape(-1, words), axis=0) for s in sketches])
+    differ = np.zeros((len(bits), len(bits)), np.int64)
+    for word in bits.T:
+        differ += np.bitwise_count(word[:, None] ^ word[None, :])
+    p, q = similarity.numerator, similarity.denominator
+    return (q + p) * differ <= (q - p) * np.add.outer(sizes, sizes)
+
+
 def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> np.ndarray:
     """Keys of which two sets at or above ``similarity`` share at least one.
 
@@ -70,9 +101,9 @@ def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> n
     ones; a set has keys for each of the two pairs of classes it belongs to.
     ``bound`` is the largest number of shingles by which similar sets of a pair
     of classes can differ, so of ``bound + 1 + spare`` parts more than ``spare``
-    are equal. A set with at most ``spare`` empty parts therefore shares a part
-    that holds shingles with each similar set, and is done. Any other deals its
-    shingles anew. Of two similar sets the first to be done finds the other
+    are equal. A set with at most ``spare`` empty parts therefore shares one of its
+    first ``bound + 1`` parts that hold shingles with each similar set, and is done
+    with these. Any other deals its shingles anew. Of two similar sets the first to be done finds the other
     still dealing or done at once, so they always meet. The first deal is of
     ``rare`` shingles only. Empty parts have no key, except in the last deal,
     which only similarities far below one half need.
@@ -96,7 +127,7 @@ def part_keys(shingles: np.ndarray, rare: np.ndarray, similarity: Fraction) -> n
             total = np.concatenate([[np.uint64(0)], np.cumsum(mix(dealt), dtype=np.uint64)])
             keys = mix(total[cut[1:]] - total[cut[:-1]] + np.uint64(deal)) ^ names
             full = cut[1:] > cut[:-1]
-            out.append(keys if deal == DEALS - 1 else keys[full])
+            out.append(keys if deal == DEALS - 1 else keys[full][: bound + 1])
             if parts - full.sum() <= spare:
                 break
     return np.concatenate(out)
@@ -150,19 +181,28 @@ def frequent_slots(docs: DataFrame, shingle_words: int) -> np.ndarray:
     return bits if len(bits) else np.zeros(1 << SLOT_BITS, bool)
 
 
-def _meet(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First index of each distinct key, and distinct edges from the first set
-    of a key to its other sets."""
+def _by_key(keys: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Keys and ids in order, each pair once, with the start and size of each key's run."""
     order = np.lexsort((ids, keys))
     keys, ids = keys[order], ids[order]
-    new = np.concatenate([[True], keys[1:] != keys[:-1]]) if len(keys) else np.empty(0, bool)
-    first = ids[np.flatnonzero(new)[np.cumsum(new) - 1]] if len(keys) else ids
-    edges = np.unique(np.stack([first, ids])[:, first != ids], axis=1)
-    return order[new], edges[0], edges[1]
+    once = np.ones(len(keys), bool)
+    once[1:] = (keys[1:] != keys[:-1]) | (ids[1:] != ids[:-1])
+    keys, ids = keys[once], ids[once]
+    start = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]])[: len(keys)])
+    return keys, ids, start, np.diff(np.append(start, len(keys)))
+
+
+def _stars(ids: np.ndarray, start: np.ndarray, size: np.ndarray, which: np.ndarray) -> np.ndarray:
+    """Distinct edges from the first id of each run in ``which`` to its others."""
+    edges = np.stack([np.repeat(ids[start], size), ids])[:, np.repeat(which, size)]
+    return np.unique(edges[:, edges[0] != edges[1]], axis=1)
 
 
-def _candidate_edges(docs: DataFrame, shingle_words: int, similarity: Fraction) -> DataFrame:
-    """Edges a, b between fingerprints that share a part."""
+def _candidate_edges(
+    docs: DataFrame, sketches: DataFrame, shingle_words: int, similarity: Fraction, stages: Stages
+) -> DataFrame:
+    """Edges a, b that connect all fingerprints of similar sets. ``sketches`` has the
+    n_shingles and sketch of each set_id."""
     frequent = frequent_slots(docs, shingle_words)
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
@@ -173,10 +213,16 @@ def _candidate_edges(docs: DataFrame, shingle_words: int, similarity: Fraction)
                 rare = shingles[~frequent[shingles >> np.uint64(64 - SLOT_BITS)]]
                 found[own] = part_keys(shingles, rare, similarity)
         if not found:
-            return {"bucket": [], "keys": [], "ids": [], "a": [], "b": []}
+            return {"bucket": [], "keys": [], "ids": [], "joined": [], "a": [], "b": []}
         keys = np.concatenate(list(found.values()))
         ids = np.repeat(np.array(list(found), np.int64), [len(k) for k in found.values()])
-        kept, a, b = _meet(keys, ids)
+        keys, ids, start, size = _by_key(keys, ids)
+        joined = size > BATCH_GROUP_SETS
+        a, b = _stars(ids, start, size, joined)
+        # Of a key whose sets are joined here, the first one stands for all.
+        kept = ~np.repeat(joined, size)
+        kept[start] = True
+        joined = np.repeat(joined, size)[kept]
         keys, ids = keys[kept], ids[kept]
         bucket = (keys % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
@@ -188,24 +234,64 @@ def _candidate_edges(docs: DataFrame, shingle_words: int, similarity: Fraction)
             "bucket": where,
             "keys": [keys[r].tobytes() for r in rows],
             "ids": [ids[r].tobytes() for r in rows],
+            "joined": [keys[r[joined[r]]].tobytes() for r in rows],
             "a": [a.tobytes(), *rest],
             "b": [b.tobytes(), *rest],
         }
 
     def gather(group: pd.DataFrame) -> pd.DataFrame:
         column = lambda name, kind: np.frombuffer(b"".join(group[name]), kind)
-        _, a, b = _meet(column("keys", np.uint64), column("ids", np.int64))
+        keys, ids, start, size = _by_key(column("keys", np.uint64), column("ids", np.int64))
+        joined = (size > GROUP_SETS) | np.isin(keys[start], column("joined", np.uint64))
+        a, b = _stars(ids, start, size, joined)
+        # Keys with the same sets are one group, named by a hash of these.
+        total = np.concatenate([[np.uint64(0)], np.cumsum(mix(ids.view(np.uint64)), dtype=np.uint64)])
+        names = (total[start + size] - total[start]).view(np.int64)
+        compared = np.flatnonzero(~joined & (size > 1))
+        compared = compared[np.unique(names[compared], return_index=True)[1]]
+        use = np.repeat(np.isin(np.arange(len(size)), compared), size)
+        edges = [a, column("a", np.int64)], [b, column("b", np.int64)]
+        a, b = map(np.concatenate, edges)
         return pd.DataFrame(
             {
-                "a": np.concatenate([a, column("a", np.int64)]),
-                "b": np.concatenate([b, column("b", np.int64)]),
+                "name": np.concatenate([np.repeat(names, size)[use], a]),
+                "set_id": np.concatenate([ids[use], b]),
+                "edge": np.repeat([False, True], [use.sum(), len(a)]),
             }
         )
 
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rest = None
+        for batch in batches:
+            rows = batch if rest is None else pd.concat([rest, batch], ignore_index=True)
+            last = int(np.searchsorted(rows["name"], rows["name"].iat[-1])) if len(rows) else 0
+            yield near_sets(rows[:last])
+            rest = rows[last:]
+        if rest is not None:
+            yield near_sets(rest)
+
+    def near_sets(rows: pd.DataFrame) -> pd.DataFrame:
+        names, ids, sizes = (rows[c].to_numpy() for c in ("name", "set_id", "n_shingles"))
+        bits = [np.frombuffer(s, np.uint64) for s in rows["sketch"]]
+        first = np.arange(len(rows))
+        start = np.unique(names, return_index=True)[1].tolist()
+        for low, high in zip(start, [*start[1:], len(rows)]):
+            linked = maybe_similar(bits[low:high], sizes[low:high], similarity)
+            first[low:high] = low + _forest(linked)
+        other = first != np.arange(len(rows))
+        return pd.DataFrame({"a": ids[first[other]], "b": ids[other]})
+
     dealt = map_batches(
-        docs.select("text"), deal, "bucket long, keys binary, ids binary, a binary, b binary"
+        docs.select("text"),
+        deal,
+        "bucket long, keys binary, ids binary, joined binary, a binary, b binary",
     )
-    return dealt.groupBy("bucket").applyInPandas(gather, "a long, b long")
+    found = stages.keep(
+        dealt.groupBy("bucket").applyInPandas(gather, "name long, set_id long, edge boolean")
+    )
+    groups = found.where("NOT edge").select("name", "set_id").distinct().join(sketches, "set_id")
+    near = groups.repartition("name").sortWithinPartitions("name").mapInPandas(compare, "a long, b long")
+    return near.unionByName(found.where("edge").select(F.col("name").alias("a"), F.col("set_id").alias("b")))
 
 
 def prefix_lengths(
@@ -307,16 +393,24 @@ def similar_documents(
     docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
 
     def measure(batch):
-        sets = [(len(s), fingerprint(s)) for s in shingle_sets(batch.column("text"), shingle_words)]
+        sets = [
+            (len(s), fingerprint(s), sketch(s).tobytes() if len(s) else None)
+            for s in shingle_sets(batch.column("text"), shingle_words)
+        ]
         return {
             "doc_id": batch.column("doc_id"),
             "text_key": batch.column("text_key"),
-            "n_shingles": [size for size, _ in sets],
-            "set_id": [own if size else None for size, own in sets],
+            "n_shingles": [size for size, _, _ in sets],
+            "set_id": [own if size else None for size, own, _ in sets],
+            "sketch": [bits for _, _, bits in sets],
         }
 
     members = stages.keep(
-        map_batches(docs, measure, "doc_id long, text_key long, n_shingles long, set_id long")
+        map_batches(
+            docs,
+            measure,
+            "doc_id long, text_key long, n_shingles long, set_id long, sketch binary",
+        )
     )
     sets = members.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"),
@@ -324,7 +418,11 @@ def similar_documents(
         F.count("*").alias("copies"),
         F.max("n_shingles").alias("n_shingles"),
     )
-    clusters = components(_candidate_edges(docs, shingle_words, similarity), stages)
+    sketches = members.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch")
+    )
+    candidates = _candidate_edges(docs, sketches, shingle_words, similarity, stages)
+    clusters = components(candidates, stages)
     clustered = stages.keep(clusters.withColumnRenamed("node", "set_id").join(sets, "set_id"))
     blocks = clustered.groupBy("component").agg(
         F.ceil(
