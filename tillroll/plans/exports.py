@@ -56,10 +56,11 @@ def export_audit(spark: SparkSession, data_dir: str, raw_zone: str | None = None
     repeated, broken or altered."""
     raw_zone = raw_zone or f"{work_dir(spark, 'audited_export')}/raw"
     dumps = doc_dumps(spark, data_dir)
-    exports = []
-    for file in values(dumps, "dump_file"):
-        target = E.export_cycle(spark, dumps.where(F.col("dump_file") == file), raw_zone)
-        exports.append((file, target and target.rsplit("/", 1)[1]))
+    written = E.export_file_cycles(spark, dumps, raw_zone)
+    exports = [
+        (file, written[file].rsplit("/", 1)[1] if file in written else None)
+        for file in values(dumps, "dump_file")
+    ]
     of_file = spark.createDataFrame(exports, "dump_file string, export string")
     # Which export a document belongs to follows from its file, not from the exporter's index.
     documents = E.exported_documents(spark, dumps, raw_zone).drop("export").join(of_file, "dump_file")
