@@ -6,9 +6,11 @@ import datetime as dt
 import itertools
 import math
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from tillroll.operators.quantiles import exact_quantiles
 from tillroll.operators.recommend import recommend_products
 from tillroll.plans import insights
 from tillroll.sources.tables import sale_records
+from tillroll.tasks import cooccurrence_counts
 
 
 def baskets_rows(seed=7):
@@ -243,6 +246,27 @@ def test_recommendations_match_brute_force(spark, monkeypatch, per_partition):
     assert len(found) == len(expected)
 
 
+def test_pair_counts_take_memory_by_baskets_not_by_products():
+    n = 6000
+    baskets = pd.DataFrame({"user_id": [f"U{i // 2}" for i in range(n)], "product_id": [f"P{i:04d}" for i in range(n)]})
+    tracemalloc.start()
+    found = pd.concat(cooccurrence_counts(iter([baskets.assign(block_a=0, block_b=0, side=2)])))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert {tuple(r) for r in found.itertuples(index=False)} == {(f"P{i:04d}", f"P{i + 1:04d}", 1) for i in range(0, n, 2)}
+    assert peak < 20e6
+
+
+@pytest.mark.parametrize("held", [1, 7, 1 << 22])
+def test_pair_counts_add_up_in_any_portions(held):
+    items = pd.DataFrame([(f"U{u}", f"P{p}") for u in range(5) for p in range(u, 9)], columns=["user_id", "product_id"])
+    counts = Counter()
+    for rows in cooccurrence_counts(iter([items.assign(block_a=0, block_b=0, side=2)]), held):
+        for a, b, n in rows.itertuples(index=False):
+            counts[a, b] += n
+    assert counts == {(f"P{a}", f"P{b}"): min(a, 4) + 1 for a in range(9) for b in range(a + 1, 9)}
+
+
 def test_cohorts_follow_customers(spark):
     days = {"U1": ["2023-11-05", "2023-11-30", "2024-02-01"], "U2": ["2023-11-07"], "U3": ["2024-02-03", "bad"]}
     rows = [{"user_id": u, "sale_date": d, "total_amount": 1.5} for u, own in days.items() for d in own]

@@ -8,15 +8,12 @@ How it scales:
 
 * A-priori pruning: a pair can only reach ``min_baskets`` if both products
   do, so only frequent products enter the pair count.
-* No pair rows per basket: items are hash-partitioned by customer and each
-  partition computes its pair counts as a matrix product of its
-  user-by-product incidence matrix (numpy/BLAS inside the task), emitting
-  one partial count per co-occurring pair. A reseller whose basket holds
-  every product is one row of that matrix, not k-squared rows.
-* Bounded task memory: when there are more frequent products than one block
-  holds, products are hashed into blocks and each partition handles one block
-  pair for one slice of customers, so no task holds more than a block-square
-  count matrix.
+* Few pair rows: items are hash-partitioned by customer, and each partition
+  adds up its pairs in numpy and emits one partial count per co-occurring pair.
+* Bounded task memory: a basket of more products than one block holds is hashed
+  into blocks, and each pair of its blocks is a piece of its own, so a reseller
+  who holds every product is dealt to many tasks. Other baskets stay whole,
+  however many products there are, so the work grows with the baskets only.
 * The partial counts are summed by one aggregation per pair and joined with
   the per-product basket counts.
 """
@@ -32,10 +29,12 @@ from tillroll.session import shared_root
 from tillroll.tasks import cooccurrence_counts
 
 MIN_BASKETS = 20
-# Products per block: a block-square matrix of float64 counts is 32 MiB.
+# Products per block of a large basket.
 BLOCK_PRODUCTS = 2048
 # Items per partition of the pair count.
 ITEMS_PER_PARTITION = 250_000
+# Pairs held together in baskets, per partition.
+PAIRS_PER_PARTITION = 2_000_000
 
 _PAIR_SCHEMA = T.StructType(
     [
@@ -62,30 +61,44 @@ def pair_counts(
     """How many baskets hold both products of each pair (product_a before product_b), for
     pairs that ``min_baskets`` do. ``items`` are distinct (user_id, product_id), read
     from files or a checkpoint, since several steps need them."""
-    frequent = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_baskets)
-    n_frequent, n_items = frequent.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    blocks = max(1, -(-n_frequent // block_products))
-    # Customers are dealt into slices of about equal size, whatever the cluster.
-    slices = max(1, -(-n_items * blocks // ITEMS_PER_PARTITION))
-    kept = items if min_baskets <= 1 else items.join(frequent.select("product_id"), "product_id", "left_semi")
-    kept = kept.withColumn("block", F.pmod(F.xxhash64("product_id"), F.lit(blocks)).cast("int"))
-    # Each item goes to every block pair its block is part of.
-    other = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("other")
-    spread = kept.select("user_id", "product_id", "block", other).select(
-        "user_id",
-        "product_id",
-        F.least("block", "other").alias("block_a"),
-        F.greatest("block", "other").alias("block_b"),
-        F.when(F.col("block") == F.col("other"), 2)
-        .when(F.col("block") < F.col("other"), 0)
-        .otherwise(1)
-        .alias("side"),
+    kept = items
+    if min_baskets > 1:
+        holders = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
+        frequent = holders.where(F.col("n") >= min_baskets).select("product_id")
+        kept = items.join(frequent, "product_id", "left_semi")
+    baskets = kept.groupBy("user_id").agg(F.count(F.lit(1)).alias("n")).select(
+        "user_id", "n", F.ceil(F.col("n") / block_products).alias("blocks")
     )
-    partial = spread.repartition(slices * blocks, "block_a", "block_b", "user_id").mapInPandas(
+    n_items, n_pairs = baskets.agg(
+        F.coalesce(F.sum(F.col("n") * F.col("blocks")), F.lit(0)),
+        F.coalesce(F.sum(F.col("n") * (F.col("n") - 1) / 2), F.lit(0.0)),
+    ).first()
+    # Partitions have about equal sizes, whatever the cluster and the input.
+    slices = max(1, -(-n_items // ITEMS_PER_PARTITION), int(n_pairs // PAIRS_PER_PARTITION))
+    large = baskets.where("blocks > 1").select("user_id", "blocks")
+    spread = (
+        kept.join(large, "user_id", "left")
+        .withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+        .withColumn("block", F.pmod(F.xxhash64("product_id"), "blocks"))
+        # Each item goes to every pair of blocks of its basket that its block is part of.
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select(
+            "user_id",
+            "product_id",
+            F.least("block", "other").alias("block_a"),
+            F.greatest("block", "other").alias("block_b"),
+            F.when(F.col("block") == F.col("other"), 2)
+            .when(F.col("block") < F.col("other"), 0)
+            .otherwise(1)
+            .alias("side"),
+        )
+    )
+    partial = spread.repartition(slices, "user_id", "block_a", "block_b").mapInPandas(
         cooccurrence_counts, _PAIR_SCHEMA
     )
     return (
-        partial.groupBy("product_a", "product_b")
+        partial.repartition(slices, "product_a", "product_b")
+        .groupBy("product_a", "product_b")
         .agg(F.sum("pair_customers").alias("pair_customers"))
         .where(F.col("pair_customers") >= min_baskets)
     )

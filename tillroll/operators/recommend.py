@@ -15,6 +15,8 @@ from tillroll.operators.basket import pair_counts
 NEIGHBOURS = 50
 #: Similarities are whole numbers of this part of one, so that scores add up exactly.
 PARTS = 1_000_000
+#: Neighbours of bought products that are added up in one task.
+NEIGHBOURS_PER_PARTITION = 2_000_000
 
 
 def _ranked(df: DataFrame, key: str, score: str, keep: int) -> DataFrame:
@@ -50,11 +52,28 @@ def recommend_products(items: DataFrame, keep: int = 10, neighbours: int = NEIGH
     the distinct (user_id, product_id) that customers bought; read them from files, since
     several steps need them."""
     near = product_neighbours(items, neighbours).select("bought", "product_id", "similarity")
-    scored = items.withColumnRenamed("product_id", "bought").join(near, "bought")
+    near = near.groupBy("bought").agg(
+        F.collect_list(F.struct("product_id", "similarity", F.lit(False).alias("owned"))).alias("near")
+    )
     # What the customer has already goes along, marked, instead of through a join.
-    candidates = scored.select("user_id", "product_id", "similarity", F.lit(False).alias("owned"))
-    have = items.select("user_id", "product_id", F.lit(0).cast("long").alias("similarity"), F.lit(True).alias("owned"))
-    totals = candidates.unionByName(have).groupBy("user_id", "product_id").agg(
+    have = F.array(
+        F.struct(
+            F.col("bought").alias("product_id"),
+            F.lit(0).cast("long").alias("similarity"),
+            F.lit(True).alias("owned"),
+        )
+    )
+    # Neighbours travel to the customer as one row for each product bought, to as many
+    # partitions as keep the sums of each small.
+    partitions = 1 + items.count() * (neighbours + 1) // NEIGHBOURS_PER_PARTITION
+    scored = (
+        items.withColumnRenamed("product_id", "bought")
+        .join(near, "bought", "left")
+        .repartition(partitions, "user_id")
+        .select("user_id", F.explode(F.when(F.col("near").isNull(), have).otherwise(F.concat(have, "near"))))
+        .select("user_id", "col.*")
+    )
+    totals = scored.groupBy("user_id", "product_id").agg(
         F.sum("similarity").alias("score"), F.max("owned").alias("owned")
     )
     new = totals.where(~F.col("owned") & (F.col("score") > 0)).drop("owned")

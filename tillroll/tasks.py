@@ -23,18 +23,18 @@ def composed_text(text: pd.Series) -> pd.Series:
 
 
 def cooccurrence_counts(
-    batches: Iterator[pd.DataFrame], block_users: int = 4096
+    batches: Iterator[pd.DataFrame], held_pairs: int = 1 << 22
 ) -> Iterator[pd.DataFrame]:
     """Co-purchase counts of product pairs within one partition of baskets.
 
     Input rows are distinct (user_id, product_id, block_a, block_b, side)
-    items: all items of a user are in the same partition, and ``side`` tells
-    whether the item's product belongs to the partition's first block (0),
-    second block (1) or both (2, when the two blocks are the same). The pair
-    counts of a partition are the matrix product Xa' Xb of the user-by-product
-    incidence matrices, computed with BLAS over chunks of users, so a basket
-    of k products costs no k-squared rows. Output: one row per product pair
-    (product_a < product_b) that co-occurs in the partition, with its count.
+    items. The rows of a user and two blocks are a piece of a basket, all in
+    the same partition. ``side`` tells whether the item's product belongs to
+    the piece's first block (0), second block (1) or both (2, when the two
+    blocks are the same); products of different blocks only pair across. About
+    ``held_pairs`` pairs are held before they are added up. Output: rows of
+    product pairs (product_a < product_b) that co-occur in the partition, with
+    a count; a pair may have several rows, whose counts add up.
     """
     import numpy as np
 
@@ -42,43 +42,32 @@ def cooccurrence_counts(
     if not frames:
         return
     items = pd.concat(frames, ignore_index=True)
-    for (_, _), part in items.groupby(["block_a", "block_b"], sort=False):
-        same = bool((part["side"] == 2).all())
-        left = part[part["side"].isin([0, 2])]
-        right = left if same else part[part["side"] == 1]
-        a_ids, a_codes = np.unique(left["product_id"].to_numpy(dtype=object), return_inverse=True)
-        b_ids, b_codes = (a_ids, a_codes) if same else np.unique(
-            right["product_id"].to_numpy(dtype=object), return_inverse=True
-        )
-        users = pd.Index(pd.unique(part["user_id"]))
-        lu = users.get_indexer(left["user_id"])
-        ru = lu if same else users.get_indexer(right["user_id"])
-        counts = np.zeros((len(a_ids), len(b_ids)), dtype=np.float64)
-        for start in range(0, len(users), block_users):
-            stop = start + block_users
-            lm = (lu >= start) & (lu < stop)
-            rm = lm if same else (ru >= start) & (ru < stop)
-            xa = np.zeros((min(stop, len(users)) - start, len(a_ids)), dtype=np.float32)
-            xa[lu[lm] - start, a_codes[lm]] = 1.0
-            if same:
-                xb = xa
-            else:
-                xb = np.zeros((xa.shape[0], len(b_ids)), dtype=np.float32)
-                xb[ru[rm] - start, b_codes[rm]] = 1.0
-            counts += xa.T @ xb
-        if same:
-            ia, ib = np.triu_indices(len(a_ids), k=1)
-            c = counts[ia, ib]
-            pa, pb = a_ids[ia], b_ids[ib]
-        else:
-            ia, ib = np.nonzero(counts)
-            c = counts[ia, ib]
-            pa, pb = a_ids[ia], b_ids[ib]
-        keep = c > 0
-        pa, pb, c = pa[keep], pb[keep], c[keep]
-        swap = pa > pb
-        first = np.where(swap, pb, pa)
-        second = np.where(swap, pa, pb)
-        yield pd.DataFrame(
-            {"product_a": first, "product_b": second, "pair_customers": c.astype(np.int64)}
+    product, products = pd.factorize(items["product_id"], sort=True)
+    piece = items.groupby(["user_id", "block_a", "block_b"], sort=False).ngroup().to_numpy()
+    order = np.lexsort((product, piece))
+    product, piece, side = product[order].astype(np.int64), piece[order], items["side"].to_numpy()[order]
+    end = np.searchsorted(piece, piece, "right")
+    names = products.to_numpy(dtype=object)
+
+    def added_up(pairs: list[np.ndarray]) -> pd.DataFrame:
+        pair, count = np.unique(np.concatenate(pairs), return_counts=True)
+        first, second = np.divmod(pair, len(names))
+        return pd.DataFrame(
+            {"product_a": names[first], "product_b": names[second], "pair_customers": count}
         )
+
+    # Each item pairs with the later ones of its piece, as many items at once as fit.
+    before = np.concatenate([[0], np.cumsum(end - np.arange(len(end)) - 1)])
+    low = 0
+    while low < len(end):
+        high = int(np.searchsorted(before, before[low] + held_pairs, "right")) - 1
+        high = min(max(high, low + 1), len(end))
+        left, distance, pairs = np.arange(low, high), 1, []
+        while len(left := left[left + distance < end[left]]):
+            right = left + distance
+            across = (side[left] == 2) | (side[left] != side[right])
+            pairs.append(product[left[across]] * len(names) + product[right[across]])
+            distance += 1
+        if pairs:
+            yield added_up(pairs)
+        low = high
